@@ -64,23 +64,34 @@ def evaluate(
 
     groups: dict[str, list[AggregateCheck]] = {}
     for check in checks:
+        if combine and isinstance(check, AggregateCheck):
+            groups.setdefault(check.frame.key, []).append(check)
+            continue
         try:
-            if isinstance(check, AggregateCheck):
-                # analyse alone so one broken check cannot sink its group
-                check.build(Context(spark, tables, start, start)).schema
-                if combine:
-                    groups.setdefault(check.frame.key, []).append(check)
-                else:
-                    parts[check.name] = check.build(ctx)
-            else:
-                rows = check.build(ctx)
-                rows.schema
-                parts[check.name] = rows
+            rows = check.build(ctx)
+            rows.schema
+            parts[check.name] = rows
         except Exception as exc:
             parts[check.name] = ctx.error_rows(_error_text(exc))
 
     for group in groups.values():
-        parts.update(evaluate_group(group, ctx))
+        try:
+            built = evaluate_group(group, ctx)
+            for rows in built.values():
+                rows.schema
+            parts.update(built)
+        except Exception:
+            # one member does not resolve: evaluate the members alone so the
+            # others still share a scan and only the broken one reports an error
+            good = []
+            for check in group:
+                try:
+                    check.build(ctx).schema
+                    good.append(check)
+                except Exception as exc:
+                    parts[check.name] = ctx.error_rows(_error_text(exc))
+            if good:
+                parts.update(evaluate_group(good, ctx))
 
     out = None
     for check in checks:

@@ -21,6 +21,7 @@ triggers nothing, so the stream does not replace the daily job.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +43,19 @@ def declared_schema(table: str) -> StructType:
     return StructType([StructField(c.name, c.dtype) for c in REQUIRED[table]])
 
 
+def landing_stream(spark: SparkSession, table: str, path: str) -> DataFrame:
+    """A stream of the Parquet files landing at ``path`` with the table's declared schema.
+
+    ``path`` is a folder the files land in; a single local file is streamed
+    through its folder with a file-name filter.
+    """
+    reader = spark.readStream.schema(declared_schema(table))
+    if "://" not in path and os.path.isfile(path):
+        folder, name = os.path.split(os.path.abspath(path))
+        return reader.option("pathGlobFilter", name).parquet(folder)
+    return reader.parquet(path)
+
+
 def affected_dates(seen: DataFrame, newest, lookahead: int = LOOKAHEAD_DAYS) -> DataFrame:
     """``run_date`` for every seen date and the ``lookahead`` days after it, none after ``newest``."""
     return seen.select(
@@ -122,8 +136,8 @@ def run_incremental(
     the ``StreamingQuery``.
     """
     use_utc(spark)
-    txns = spark.readStream.schema(declared_schema("txns")).parquet(txns_path)
-    alerts = spark.readStream.schema(declared_schema("alerts")).parquet(alerts_path)
+    txns = landing_stream(spark, "txns", txns_path)
+    alerts = landing_stream(spark, "alerts", alerts_path)
     dates = txns.select(day_of("transaction_ts").alias("dt")).unionByName(
         alerts.select(day_of("alert_ts").alias("dt"))
     )
