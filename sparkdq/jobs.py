@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkdq.functions import as_date
-from sparkdq.operators import listings, profiles
+from sparkdq.operators import consistency, listings, profiles
 from sparkdq.operators.base import Context
 from sparkdq.plans.aml import aml_suite, check_named
 from sparkdq.plans.custom import alerts_missing_ts_check
@@ -355,3 +355,32 @@ def referential_integrity_matrix(spark, source):
     """Whole-table foreign-key coverage of every link between the tables."""
     return profiles.referential_integrity_matrix(_tables(spark, source, columns="full"))
 
+
+
+# ---------------------------------------------------------------- consistency and arrival
+
+
+def account_snapshot_latest(spark, source):
+    """One row per account: its newest version, with the number of rows it came in."""
+    return consistency.latest_accounts(_tables(spark, source, columns="full")["accounts"])
+
+
+def customer_mismatch_pairs(spark, source, run_date=None):
+    """The run date's movements booked for a customer other than the account's owner, per pair."""
+    tables = _tables(spark, source, columns="full")
+    return consistency.customer_mismatch_pairs(tables["txns"], tables["accounts"], _run_date(spark, run_date))
+
+
+def late_arrival_profile(spark, source):
+    """Per transaction date: rows landing later or earlier than the date they happened."""
+    return consistency.late_arrival_profile(_tables(spark, source, columns="full")["txns"])
+
+
+def clock_skew_transactions(spark, source):
+    """Transactions dated after the moment they landed."""
+    return consistency.clock_skew_transactions(_tables(spark, source, columns="full")["txns"])
+
+
+def landing_batch_profile(spark, source):
+    """Per landing batch: rows, rows breaking a blocking row rule, landing and event time spans."""
+    return consistency.landing_batch_profile(_tables(spark, source, columns="full")["txns"])

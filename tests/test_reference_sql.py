@@ -43,6 +43,7 @@ BY_DATE = [
     "custom_sql_check",
     "freshness_by_table",
     "source_day_slice",
+    "customer_mismatch_pairs",
 ]
 WHOLE = [
     "orphan_accounts",
@@ -53,6 +54,10 @@ WHOLE = [
     "column_missing_rates",
     "key_uniqueness_by_table",
     "referential_integrity_matrix",
+    "account_snapshot_latest",
+    "late_arrival_profile",
+    "clock_skew_transactions",
+    "landing_batch_profile",
 ]
 RANGED = ["suite_history", "dq_backfill_range", "volume_anomaly_series"]
 
