@@ -206,11 +206,30 @@ def orphan_key_counts(
     keyed = rows.groupBy(*by, key).agg(F.count(F.lit(1)).alias("cnt"))
     parent_keys = parent.select(F.col(parent_key).alias(key))
     if narrow_parent:
-        parent_keys = parent_keys.join(keyed.select(key).distinct(), key, "left_semi")
+        parent_keys = parent_keys.join(small_key_set(keyed, key), key, "left_semi")
     # left_anti keeps NULL child keys: NULL equals nothing
     return keyed.join(parent_keys, key, "left_anti")
 
 
+# Largest key set broadcast to every task: 4 million 8-byte keys, about 32 MB
+# before the hash table's overhead.
+BROADCAST_KEY_LIMIT = 4_000_000
+
+
+def small_key_set(rows: DataFrame, key: str, limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
+    """The distinct non-NULL ``key`` values of ``rows``, marked for broadcast when few enough.
+
+    The keys are counted first (one small job over ``rows``); only a set
+    proven to hold at most ``limit`` keys is broadcast, so a semi join of
+    a large table against it reads that table without shuffling it. A
+    larger set is returned as it is and joined by shuffle.
+    """
+    keys = rows.select(key).where(F.col(key).isNotNull()).distinct()
+    if limit > 0 and keys.count() <= limit:
+        return F.broadcast(keys)
+    return keys
+
+
 def foreign_key(
     name: str,
     severity: str,
