@@ -6,12 +6,17 @@ the transactions table cost one filtered scan between them. Every check is
 analysed on its own first: one that does not resolve (a missing column, a
 type error) yields rows with NULL ``check_pass`` and the error in
 ``details`` while the others still run.
+
+A check can also fail only when it runs (a user query raising an error,
+an overflow under ANSI mode). One plan then fails as a whole, so
+:func:`write_isolated` retries a failed write with every check run alone
+and records the failing ones the same way.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -104,6 +109,51 @@ def evaluate(
     return out.select(*RESULTS_COLUMNS)
 
 
+def evaluate_alone(
+    spark: SparkSession,
+    tables: Mapping[str, DataFrame],
+    checks: Sequence[Check],
+    start: _dt.date | str,
+    end: _dt.date | str | None = None,
+) -> DataFrame:
+    """Result rows with every check run as its own job; a failing one gives error rows.
+
+    Each check's rows (one per run date) are computed and kept; a check
+    whose job fails gets rows with NULL ``check_pass`` and the error in
+    ``details``. Only these small result rows pass through the driver.
+    """
+    start = as_date(start)
+    end = as_date(end) if end is not None else start
+    ctx = Context(spark, tables, start, end)
+    rows: list = []
+    for check in checks:
+        try:
+            rows.extend(evaluate(spark, tables, [check], start, end, combine=False).collect())
+        except Exception as exc:
+            rows.extend(_label(check, ctx.error_rows(_error_text(exc))).select(*RESULTS_COLUMNS).collect())
+    from sparkdq.operators.base import RESULTS_SCHEMA
+
+    return spark.createDataFrame(rows, RESULTS_SCHEMA)
+
+
+def write_isolated(
+    spark: SparkSession,
+    tables: Mapping[str, DataFrame],
+    checks: Sequence[Check],
+    start: _dt.date | str,
+    end: _dt.date | str | None,
+    write: Callable[[DataFrame], None],
+) -> None:
+    """Write the combined plan's rows; if that job fails, write :func:`evaluate_alone`'s rows.
+
+    A failed write commits nothing, so the retry starts from a clean table.
+    """
+    try:
+        write(evaluate(spark, tables, checks, start, end))
+    except Exception:
+        write(evaluate_alone(spark, tables, checks, start, end))
+
+
 def evaluate_each(
     spark: SparkSession,
     tables: Mapping[str, DataFrame],

@@ -3,7 +3,9 @@
 A run reads the six tables with their declared schemas (rejecting a table
 that lacks a needed column before any check runs), evaluates the suite as
 one plan, replaces the run dates' partitions of the results table, and
-gates over the rows just recorded.
+gates over the rows just recorded. If the combined plan fails at run time,
+the checks are run one by one and a failing one is recorded with a NULL
+verdict, which blocks the date when the check is blocking.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 from sparkdq.functions import as_date
 from sparkdq.operators.base import Check
 from sparkdq.plans.aml import aml_suite
-from sparkdq.plans.engine import evaluate
+from sparkdq.plans.engine import evaluate, write_isolated
 from sparkdq.plans.gate import enforce, gate
 from sparkdq.plans.sink import read_results, write_results
 from sparkdq.session import use_utc
@@ -57,8 +59,7 @@ def record_range(
     checks = list(checks or aml_suite())
     require_valid(spark, source)
     tables = load_all(spark, source)
-    rows = evaluate(spark, tables, checks, start, end)
-    write_results(rows, target, mode="replace_day")
+    write_isolated(spark, tables, checks, start, end, lambda rows: write_results(rows, target, mode="replace_day"))
     recorded = read_results(spark, target).where(F.col("run_date").between(F.lit(start), F.lit(end)))
     verdicts = gate(recorded, checks, start, end)
     if on_block == "raise":

@@ -31,7 +31,7 @@ from pyspark.sql.types import StructField, StructType
 from sparkdq.functions import day_of
 from sparkdq.operators.base import Check
 from sparkdq.plans.aml import aml_suite
-from sparkdq.plans.engine import evaluate
+from sparkdq.plans.engine import write_isolated
 from sparkdq.plans.sink import write_results
 from sparkdq.session import use_utc
 from sparkdq.sources import REQUIRED, TABLES, load
@@ -112,8 +112,14 @@ class SuiteBatch:
         if bounds is None or bounds["lo"] is None:
             return
         affected = affected_dates(seen, bounds["hi"])
-        rows = evaluate(spark, self.tables(), self.checks, bounds["lo"], bounds["hi"])
-        write_results(rows.join(affected, "run_date", "left_semi"), self.target, mode="replace_day")
+        write_isolated(
+            spark,
+            self.tables(),
+            self.checks,
+            bounds["lo"],
+            bounds["hi"],
+            lambda rows: write_results(rows.join(affected, "run_date", "left_semi"), self.target, mode="replace_day"),
+        )
 
 
 def run_incremental(

@@ -70,3 +70,26 @@ def test_replace_day_is_idempotent_and_append_keeps(spark, tmp_path):
     assert r.where(f"run_date = '{d2}'").count() == evaluate(spark, t, aml_suite(), d2).count()
     assert a.where(f"run_date = '{d1}'").count() == 32
     assert gate(r, aml_suite(), d1).first()["missing_cnt"] == 0
+
+
+def test_check_failing_at_run_time_is_recorded_not_fatal(spark, tmp_path):
+    from sparkdq.plans.custom import sql_check
+    from sparkdq.plans.runs import record_range
+
+    # analyses fine, fails only when it runs: assert_true raises on every row
+    boom = sql_check(
+        "custom__fails_when_run",
+        FAIL,
+        "m",
+        "SELECT assert_true(COUNT(*) < 0) IS NULL AS check_pass, CAST(COUNT(*) AS DOUBLE) AS metric_value, "
+        "'x' AS details FROM {txns}",
+    )
+    suite = aml_suite() + [boom]
+    target = str(tmp_path / "results")
+    verdict = record_range(spark, tables(spark), RUN, RUN, target, suite, on_block="return").first()
+    recorded = {r["check_name"]: r for r in read_results(spark, target).collect()}
+    assert len(recorded) == 17
+    assert recorded["custom__fails_when_run"]["check_pass"] is None
+    assert recorded["custom__fails_when_run"]["details"].startswith("error: ")
+    assert recorded["general__rowcount_today_transactions"]["check_pass"] is True
+    assert verdict["gate_pass"] is False and "custom__fails_when_run" in verdict["blocking_checks"]
