@@ -135,10 +135,10 @@ class AggregateCheck(Check):
     aggregated columns by name.
     """
 
-    frame: Frame = field(default=None)  # type: ignore[assignment]
+    frame: Frame | None = None
     counts: Mapping[str, Column] = field(default_factory=dict)
     values: Mapping[str, Column] = field(default_factory=dict)
-    verdict: Verdict = field(default=None)  # type: ignore[assignment]
+    verdict: Verdict | None = None
 
     def agg_columns(self) -> list[Column]:
         return [c.alias(self.qualified(n)) for n, c in {**self.counts, **self.values}.items()]

@@ -84,5 +84,4 @@ def test_stream_matches_daily_suite(spark, data_dir, tmp_path):
     run_incremental(spark, str(land_t), str(land_a), folder, target, ckpt).awaitTermination()
     got = read_results(spark, target).where(F.col("run_date") == F.lit(RUN)).collect()
     want = jobs.suite_results(spark, folder, run_date=RUN).collect()
-    key = lambda r: r["check_name"]
-    assert [tuple(r) for r in sorted(got, key=key)] == [tuple(r) for r in sorted(want, key=key)]
+    assert sorted(tuple(r) for r in got) == sorted(tuple(r) for r in want)
