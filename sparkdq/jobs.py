@@ -384,3 +384,8 @@ def clock_skew_transactions(spark, source):
 def landing_batch_profile(spark, source):
     """Per landing batch: rows, rows breaking a blocking row rule, landing and event time spans."""
     return consistency.landing_batch_profile(_tables(spark, source, columns="full")["txns"])
+
+
+def large_wire_daily_profile(spark, source):
+    """Per date and currency: wires, large wires (at least 10000), their total and the largest."""
+    return consistency.large_wire_daily_profile(_tables(spark, source, columns="full")["txns"])

@@ -3,8 +3,9 @@
 These follow up on properties of the raw estate that the suite's checks
 only see indirectly: accounts re-sent in several versions, transactions
 booked for a customer other than the account's owner, rows landing days
-after they happened, clocks running ahead of the landing time, and which
-landing batch brought bad rows.
+after they happened, clocks running ahead of the landing time, which
+landing batch brought bad rows, and the daily series of large wires a
+large-value review reads.
 
 Every reduction is an aggregate Spark combines on the map side, so a key
 holding a large share of the rows (a settlement account, one big landing
@@ -151,3 +152,31 @@ def landing_batch_profile(txns: DataFrame) -> DataFrame:
         F.min("transaction_ts").alias("min_transaction_ts"),
         F.max("transaction_ts").alias("max_transaction_ts"),
     )
+
+
+# Amount from which a wire counts as large, in units of its own currency.
+LARGE_WIRE_AMOUNT = 10_000
+
+
+def large_wire_daily_profile(txns: DataFrame, threshold: float = LARGE_WIRE_AMOUNT) -> DataFrame:
+    """Per UTC date and currency: wires, wires of at least ``threshold``, their total and the largest.
+
+    Currency codes are compared trimmed and upper-cased (``' usd'`` is
+    ``USD``); a blank code becomes NULL. Amounts are not converted, so each
+    currency has its own row. Wires with a NULL time are left out; dates
+    without wires have no rows.
+    """
+    code = F.upper(F.trim(F.col("currency")))
+    code = F.when(code == F.lit(""), F.lit(None)).otherwise(code)
+    large = F.col("amount") >= F.lit(threshold)
+    return (
+        txns.where((F.col("channel") == F.lit("wire")) & F.col("transaction_ts").isNotNull())
+        .select(day_of("transaction_ts").alias("dt"), code.alias("currency"), "amount")
+        .groupBy("dt", "currency")
+        .agg(
+            F.count(F.lit(1)).alias("wire_cnt"),
+            F.count_if(large).alias("large_wire_cnt"),
+            F.sum(F.when(large, F.col("amount"))).alias("large_wire_amount"),
+            F.max("amount").alias("max_wire_amount"),
+        )
+    )

@@ -80,3 +80,25 @@ def test_arrival_profile_clock_skew_and_batches(spark):
 
     batches = {r["source_file"]: (r["row_cnt"], r["bad_row_cnt"]) for r in consistency.landing_batch_profile(txns).collect()}
     assert batches == {"b1": (2, 0), "b2": (2, 1), "b3": (1, 1)}
+
+
+def test_large_wire_daily_profile_normalises_currency(spark):
+    schema = "amount decimal(18,2), currency string, channel string, transaction_ts timestamp"
+    rows = [
+        (Decimal("10000.00"), "USD", "wire", t(0)),  # exactly the threshold counts
+        (Decimal("25000.00"), " usd", "wire", t(0)),  # same currency once trimmed and upper-cased
+        (Decimal("9999.99"), "USD", "wire", t(0)),
+        (Decimal("50000.00"), "USD", "card", t(0)),  # not a wire
+        (Decimal("70000.00"), "", "wire", t(0)),  # blank code groups as NULL
+        (None, "EUR", "wire", t(0)),
+        (Decimal("90000.00"), "EUR", "wire", None),  # no time
+    ]
+    got = {
+        r["currency"]: (r["wire_cnt"], r["large_wire_cnt"], r["large_wire_amount"], r["max_wire_amount"])
+        for r in consistency.large_wire_daily_profile(spark.createDataFrame(rows, schema)).collect()
+    }
+    assert got == {
+        "USD": (3, 2, Decimal("35000.00"), Decimal("25000.00")),
+        None: (1, 1, Decimal("70000.00"), Decimal("70000.00")),
+        "EUR": (1, 0, None, None),
+    }

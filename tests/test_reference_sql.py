@@ -58,6 +58,7 @@ WHOLE = [
     "late_arrival_profile",
     "clock_skew_transactions",
     "landing_batch_profile",
+    "large_wire_daily_profile",
 ]
 RANGED = ["suite_history", "dq_backfill_range", "volume_anomaly_series"]
 
