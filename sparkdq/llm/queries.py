@@ -6,9 +6,13 @@ that a query names. Every query works on all rows and whole texts.
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .packing import pack, token_pieces
 from .passages import remove_repeated_passages
 from .simhash import near_duplicates
 
@@ -32,5 +36,22 @@ def texts_without_repeats(spark: SparkSession, source: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
 
 
+def packed_documents(
+    spark: SparkSession, source: str, tokenizers: str | None = None
+) -> DataFrame:
+    """Every document's tokens in pieces of at most 1024, packed into as few sequences as can be.
+
+    ``tokenizers`` is the folder of tokenizer files, by default what TOKENIZER_DIR names.
+    """
+    pieces = token_pieces(
+        _documents(spark, source, "doc_id", "text"), _file(tokenizers, "byte_bpe_50k.json").read_text()
+    )
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity=1024)
+
+
+def _file(tokenizers: str | None, name: str) -> Path:
+    return Path(tokenizers or os.environ["TOKENIZER_DIR"], name)
+
+
 def _documents(spark: SparkSession, source: str, *columns: str) -> DataFrame:
     return spark.read.parquet(f"{source}/documents.parquet").select(*columns)
