@@ -16,11 +16,14 @@ Spark numbers the pieces of each length and looks up the place of each number in
 
 from __future__ import annotations
 
+import json
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField
@@ -31,6 +34,11 @@ from .bins import Plan, make_plan
 from .frames import settle, unused, with_columns, with_fields
 from .subwords import StretchEncoder
 
+#: How byte-level BPE splits words.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Text of blanks, ASCII without "<" (which may open a special token) and Latin letters.
+PLAIN = re.compile("[ -;=-~\u00c0-\u024f]*").fullmatch
+
 #: Parts in which equally long pieces are numbered: at least so many, each of about so many rows.
 PARTS, NUMBERED = 256, 1 << 20
 
@@ -66,11 +74,38 @@ def token_pieces(
 @lru_cache(maxsize=2)
 def _encoder(content: str) -> StretchEncoder:
     tokenizer = Tokenizer.from_str(content)
-    return StretchEncoder(
-        lambda texts, opening: [
-            found.ids for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        ]
-    )
+    quick = _same_in_tiktoken(json.loads(content))
+
+    def encode(texts: list[str], opening: bool) -> list:
+        if quick is None:
+            return [x.ids for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        ids = [quick.encode_ordinary(text) if PLAIN(text) else None for text in texts]
+        rest = [k for k, own in enumerate(ids) if own is None]
+        found = tokenizer.encode_batch_fast([texts[k] for k in rest], add_special_tokens=False)
+        for k, own in zip(rest, found):
+            ids[k] = own.ids
+        return ids
+
+    return StretchEncoder(encode)
+
+
+def _same_in_tiktoken(content: dict) -> tiktoken.Encoding | None:
+    """The vocabulary in the ``tiktoken`` library, three times as fast on short strings.
+
+    Only for byte-level BPE that splits words by the usual pattern and normalises nothing. It is
+    used on plain Latin text, where the two libraries cannot differ in what a letter is.
+    """
+    splits = content["pre_tokenizer"] or {}
+    usual = splits.get("type") == "ByteLevel" and splits.get("use_regex", True)
+    if content["normalizer"] or not usual or splits["add_prefix_space"]:
+        return None
+    shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = [b for b in range(256) if b not in shown]
+    byte = {chr(b): b for b in shown} | {chr(256 + k): b for k, b in enumerate(hidden)}
+    special = {token["content"] for token in content["added_tokens"]}
+    vocabulary = content["model"]["vocab"].items()
+    ranks = {bytes(map(byte.get, token)): k for token, k in vocabulary if token not in special}
+    return tiktoken.Encoding("same", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 def _pieces(batch: pa.RecordBatch, encoder: StretchEncoder, length: int, end_id: int):

@@ -8,6 +8,7 @@ Texts are therefore split there, and only stretches not met before go to the tok
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,8 @@ from . import words
 
 #: Encoded stretches that a Python worker keeps, about 40 bytes each.
 KEPT = 1 << 20
+#: Stretches given to a tokenizer at once; its results are far larger than the ids.
+AT_ONCE = 1 << 13
 
 
 def _safe_before() -> np.ndarray:
@@ -45,7 +48,7 @@ def stretches(data: np.ndarray, texts: np.ndarray) -> np.ndarray:
     # A blank next to the edge of a text has another text's bytes beside it.
     near = np.searchsorted(texts, blanks, side="right")
     blanks = blanks[(blanks - texts[near - 1] >= 2) & (blanks + 1 < texts[near])]
-    return np.union1d(starts, blanks)
+    return np.sort(np.concatenate([starts, blanks]))
 
 
 class StretchEncoder:
@@ -94,10 +97,11 @@ class StretchEncoder:
         for opens in (False, True):
             chosen = first[opening[first] == opens]
             texts = [raw[s:e].decode() for s, e in zip(starts[chosen].tolist(), ends[chosen].tolist())]
-            ids += self.encode(texts, opens) if texts else []
+            for begin in range(0, len(texts), AT_ONCE):
+                ids += self.encode(texts[begin : begin + AT_ONCE], opens)
             order.append(hashes[chosen])
         sizes = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids))
-        flat = np.fromiter((x for own in ids for x in own), dtype=np.int32, count=int(sizes.sum()))
+        flat = np.fromiter(chain.from_iterable(ids), dtype=np.int32, count=int(sizes.sum()))
         begins = np.cumsum(sizes) - sizes + len(self.ids)
         hashes = np.concatenate([self.hashes, *order])
         order = np.argsort(hashes)
