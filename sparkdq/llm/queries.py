@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from .packing import pack, token_pieces
 from .passages import remove_repeated_passages
+from .sentencepieces import encode_pieces
 from .simhash import near_duplicates
 
 BLANKS = "[\\x20\\x09-\\x0D]+"
@@ -49,6 +50,24 @@ def packed_documents(
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity=1024)
 
 
+def encoded_documents(
+    spark: SparkSession, source: str, tokenizers: str | None = None
+) -> DataFrame:
+    """Digests of every document's SentencePiece ids and of the text they decode to.
+
+    ``n_bytes`` is where the span of the last piece ends in the original text.
+    """
+    model = _file(tokenizers, "piece_bpe_32k.model").read_bytes()
+    pieces = encode_pieces(_documents(spark, source, "doc_id", "text"), model)
+    return pieces.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.coalesce(F.try_element_at("ends", F.lit(-1)), F.lit(0)).alias("n_bytes"),
+    )
+
+
 def _file(tokenizers: str | None, name: str) -> Path:
     return Path(tokenizers or os.environ["TOKENIZER_DIR"], name)
 
