@@ -16,6 +16,8 @@ from .packing import pack, token_pieces
 from .passages import remove_repeated_passages
 from .sentencepieces import encode_pieces
 from .simhash import near_duplicates
+from .token_counts import count_tokens
+from .top_k import top_k
 
 BLANKS = "[\\x20\\x09-\\x0D]+"
 
@@ -68,6 +70,26 @@ def encoded_documents(
     )
 
 
+def token_counts(spark: SparkSession, source: str, tokenizers: str | None = None) -> DataFrame:
+    """Tokens of every document under a unigram vocabulary."""
+    model = _file(tokenizers, "piece_bpe_32k.model").read_bytes()
+    return count_tokens(_documents(spark, source, "doc_id", "text"), model)
+
+
+def nearest_embeddings(spark: SparkSession, source: str) -> DataFrame:
+    """The ten rows of ``embeddings`` nearest to every hundredth, by exact inner product.
+
+    Components become ``floor(1024 * x)``. Vectors with a null or non-finite component, or one
+    beyond the range of a long, take no part.
+    """
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024).try_cast("long"))
+    finite = F.forall("embedding", lambda x: ~F.isnan(x) & (F.abs(x) < float("inf")))
+    rows = spark.read.parquet(f"{source}/embeddings.parquet").where(finite)
+    rows = rows.select(F.col("vec_id").cast("long").alias("id"), whole.alias("vector"))
+    found = top_k(rows.where("id % 100 = 0"), rows, 10)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
 def _file(tokenizers: str | None, name: str) -> Path:
     return Path(tokenizers or os.environ["TOKENIZER_DIR"], name)
 

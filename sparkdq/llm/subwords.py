@@ -58,8 +58,9 @@ class StretchEncoder:
     treat the first word in a way of its own.
     """
 
-    def __init__(self, encode: Callable[[list[str], bool], list]):
+    def __init__(self, encode: Callable[[list[str], bool], list], at_once: int = AT_ONCE):
         self.encode = encode
+        self.at_once = at_once
         self._forget()
 
     def _forget(self) -> None:
@@ -97,8 +98,8 @@ class StretchEncoder:
         for opens in (False, True):
             chosen = first[opening[first] == opens]
             texts = [raw[s:e].decode() for s, e in zip(starts[chosen].tolist(), ends[chosen].tolist())]
-            for begin in range(0, len(texts), AT_ONCE):
-                ids += self.encode(texts[begin : begin + AT_ONCE], opens)
+            for begin in range(0, len(texts), self.at_once):
+                ids += self.encode(texts[begin : begin + self.at_once], opens)
             order.append(hashes[chosen])
         sizes = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids))
         flat = np.fromiter(chain.from_iterable(ids), dtype=np.int32, count=int(sizes.sum()))
