@@ -56,3 +56,15 @@ def with_columns(batch, schema: StructType, columns: dict):
     given = dict(zip(batch.schema.names, batch.columns))
     arrays = [columns[name] if name in columns else given[name] for name in schema.names]
     return type(batch).from_arrays(arrays, names=schema.names)
+
+
+def bounded_sample(rows: DataFrame, key: str, most: int) -> DataFrame:
+    """About ``most`` rows, the same ones each time: those whose keys hash lowest.
+
+    Rows with a null key are left out. Only hashes are sorted, so no row of the sample passes
+    through the driver here.
+    """
+    draw = F.xxhash64(key)
+    rows = rows.where(F.col(key).isNotNull())
+    lowest = rows.select(draw.alias("draw")).orderBy("draw").limit(most)
+    return rows.where(draw <= F.lit(lowest.agg(F.max("draw")).first()[0]))

@@ -71,6 +71,23 @@ def token_pieces(
     return pieces.withColumnRenamed("id", id_col)
 
 
+def pack_documents(
+    docs: DataFrame,
+    tokenizer: str,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    length: int = 1024,
+    end_id: int = 2,
+) -> DataFrame:
+    """The pieces of :func:`token_pieces` with their places in sequences of ``length`` tokens.
+
+    Instead of the ids there is their checksum, ``ids_crc32``: who reads a sequence cuts the same
+    pieces from the texts again, and no token is shuffled.
+    """
+    pieces = token_pieces(docs, tokenizer, id_col, text_col, length, end_id)
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity=length)
+
+
 @lru_cache(maxsize=2)
 def _encoder(content: str) -> StretchEncoder:
     tokenizer = Tokenizer.from_str(content)

@@ -9,15 +9,18 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .packing import pack, token_pieces
+from .language import identify_languages, learn_languages
+from .packing import pack_documents
 from .passages import remove_repeated_passages
+from .quality import judge_quality, learn_ratio
 from .sentencepieces import encode_pieces
 from .simhash import near_duplicates
 from .token_counts import count_tokens
 from .top_k import top_k
+from .toxicity import learn_toxicity, score_toxicity
 
 BLANKS = "[\\x20\\x09-\\x0D]+"
 
@@ -46,10 +49,44 @@ def packed_documents(
 
     ``tokenizers`` is the folder of tokenizer files, by default what TOKENIZER_DIR names.
     """
-    pieces = token_pieces(
-        _documents(spark, source, "doc_id", "text"), _file(tokenizers, "byte_bpe_50k.json").read_text()
+    tokenizer = _file(tokenizers, "byte_bpe_50k.json").read_text()
+    return pack_documents(_documents(spark, source, "doc_id", "text"), tokenizer)
+
+
+def document_languages(spark: SparkSession, source: str) -> DataFrame:
+    """The language of every document, learnt from three quarters of those with a label."""
+    docs = _documents(spark, source, "doc_id", "text", "lang")
+    held_out = _fold("doc_id", 4) == 2
+    model = learn_languages(docs.where(~held_out))
+    found = identify_languages(docs, model)
+    return found.select(
+        "doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), "score", "spans"
     )
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity=1024)
+
+
+def document_toxicity(spark: SparkSession, source: str) -> DataFrame:
+    """How toxic every document is, learnt from four fifths of those with a label."""
+    docs = _documents(spark, source, "doc_id", "text", "lang")
+    held_out = _fold("doc_id", 5) == 0
+    model = learn_toxicity(_labelled(spark, docs.where(~held_out), source), learn_languages(docs.where(~held_out)))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def document_quality(spark: SparkSession, source: str) -> DataFrame:
+    """Which documents pass the quality rules; those with a good quality label are the target."""
+    docs = _documents(spark, source, "doc_id", "text")
+    trusted = spark.read.parquet(f"{source}/labels.parquet").where("quality = 1").select("doc_id")
+    return judge_quality(docs, learn_ratio(docs, trusted))
+
+
+def _fold(key: str, count: int) -> Column:
+    return F.crc32(F.col(key).cast("string").cast("binary")) % count
+
+
+def _labelled(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
+    labels = spark.read.parquet(f"{source}/labels.parquet").select("doc_id", "toxic")
+    return docs.join(labels.where("toxic is not null"), "doc_id")
 
 
 def encoded_documents(
