@@ -55,9 +55,11 @@ class LanguageModel:
         """One row for each word, one column for each language."""
         trigrams = _trigrams(found.data)
         scores = np.empty((len(found.starts), self.scores.shape[1]), dtype=np.float32)
-        for column in range(self.scores.shape[1]):
-            total = np.append(0, np.cumsum(self.scores[trigrams, column], dtype=np.float64))
-            scores[:, column] = total[np.minimum(found.ends + 1, len(found.data))] - total[found.starts]
+        total = np.zeros(len(trigrams) + 1)
+        after = np.minimum(found.ends + 1, len(trigrams))
+        for column, own in enumerate(np.ascontiguousarray(self.scores.T)):
+            np.cumsum(own[trigrams], out=total[1:])
+            scores[:, column] = total[after] - total[found.starts]
         return scores - self.foreign[_scripts(found)]
 
     def main_languages(self, found: words.Words) -> np.ndarray:

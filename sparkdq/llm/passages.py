@@ -25,6 +25,9 @@ from .frames import part_count, unused, with_columns, with_fields
 
 LAST_ID = (1 << 63) - 1
 
+#: Bytes of text whose repeats a task settles itself; larger runs make fewer, fuller blocks.
+SETTLED_BYTES = 8 << 20
+
 SPAN = StructType([StructField("start", IntegerType()), StructField("end", IntegerType())])
 RESULT = [
     StructField("n_words", LongType()),
@@ -67,7 +70,7 @@ def repeated_windows(texts: DataFrame, parts: int, width: int) -> DataFrame:
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for begin, end in words.runs(batch["text"]):
+            for begin, end in words.runs(batch["text"], SETTLED_BYTES):
                 yield from _hash_run(batch.slice(begin, end - begin), parts, width)
 
     def compared(key: tuple, blocks: pa.Table) -> pa.Table:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from . import words
 
 #: Encoded stretches that a Python worker keeps, about 40 bytes each.
-KEPT = 1 << 20
+KEPT = 1 << 19
 #: Stretches given to a tokenizer at once; its results are far larger than the ids.
 AT_ONCE = 1 << 13
 
