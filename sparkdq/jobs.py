@@ -25,7 +25,7 @@ from sparkdq.operators.base import Context
 from sparkdq.plans.aml import aml_suite, check_named
 from sparkdq.plans.custom import alerts_missing_ts_check
 from sparkdq.plans.engine import evaluate
-from sparkdq.plans.gate import gate
+from sparkdq.plans.gate import enforce, gate
 from sparkdq.plans.runs import daily_run, record_range
 from sparkdq.plans.sink import read_results, write_results
 from sparkdq.session import fresh_path, use_utc
@@ -165,11 +165,23 @@ def suite_results(spark: SparkSession, source: Source, run_date=None) -> DataFra
     return evaluate(spark, _tables(spark, source), aml_suite(), d, d)
 
 
-def gatekeeper(spark: SparkSession, source: Source, run_date=None, results: DataFrame | None = None):
-    """Pass-or-block verdict for the run date over the suite's rows (or given ``results``)."""
+def gatekeeper(
+    spark: SparkSession,
+    source: Source,
+    run_date=None,
+    results: DataFrame | None = None,
+    on_block: str = "return",
+):
+    """Pass-or-block verdict for the run date over the suite's rows (or given ``results``).
+
+    ``on_block="raise"`` stops the caller with ``GateFailed`` when the date is blocked.
+    """
     d = _run_date(spark, run_date)
     rows = results if results is not None else suite_results(spark, source, d)
-    return gate(rows, aml_suite(), d, d)
+    verdict = gate(rows, aml_suite(), d, d)
+    if on_block == "raise":
+        enforce(verdict)
+    return verdict
 
 
 def daily_dq_run(spark, source, run_date=None, target: str | None = None, on_block: str = "return"):
@@ -251,21 +263,15 @@ def custom_sql_check(spark, source, run_date=None) -> DataFrame:
 def transaction_violation_rows(spark, source, run_date=None, target: str | None = None) -> DataFrame:
     """Quarantine: the run date's transactions with each blocking row rule they break.
 
-    The rows are written to the quarantine table (partitioned by run
-    date, replacing the date) and read back.
+    The rows replace those of the date in the quarantine table (partitioned
+    by run date), also when there are none, and are read back.
     """
     d = _run_date(spark, run_date)
     tables = _tables(spark, source, columns="full")
     rows = listings.transaction_violation_rows(tables["txns"], tables["accounts"], d)
-    target = target or fresh_path(spark, "quarantine")
-    (
-        rows.withColumn("run_date", F.lit(d))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_date")
-        .parquet(target)
-    )
-    return spark.read.parquet(target).where(F.col("run_date") == F.lit(d)).select(*rows.columns)
+    day = f"{target or fresh_path(spark, 'quarantine')}/run_date={d}"
+    rows.write.mode("overwrite").parquet(day)
+    return spark.read.schema(rows.schema).parquet(day)
 
 
 def duplicate_transaction_ids(spark, source, run_date=None):

@@ -36,7 +36,6 @@ def nearest_rank(
     keys: list[str] | tuple[str, ...] = (),
     max_exact_rows: int = 1 << 20,
     accuracy: int = 100_000,
-    max_rounds: int = 12,
 ) -> DataFrame:
     """Per group of ``keys``, the smallest value v with at least ``q`` of the values <= v.
 
@@ -71,19 +70,19 @@ def nearest_rank(
             + [StructField("__lo", vtype), StructField("__hi", vtype), StructField("__r", LongType())]
         )
         bounds = spark.createDataFrame(rows, schema)
-        return base.join(bounds, keys, "inner").where(
+        return base.join(F.broadcast(bounds), keys, "inner").where(
             (F.col("__lo").isNull() | (F.col("__v") > F.col("__lo")))
             & (F.col("__hi").isNull() | (F.col("__v") < F.col("__hi")))
         )
 
-    for _ in range(max_rounds):
+    while True:
         active = {g: s for g, s in state.items() if g not in answers and s["m"] > max_exact_rows}
         if not active:
             break
         fractions = [i / _GRID for i in range(_GRID + 1)]
         sub = inside(active)
         grid = sub.groupBy(*keys).agg(F.percentile_approx("__v", fractions, accuracy).alias("__g"))
-        counted = sub.join(grid, keys, "inner")
+        counted = sub.join(F.broadcast(grid), keys, "inner")
         le = [F.count_if(F.col("__v") <= F.col("__g")[j]).alias(f"le{j}") for j in range(_GRID + 1)]
         lt = [F.count_if(F.col("__v") < F.col("__g")[j]).alias(f"lt{j}") for j in range(_GRID + 1)]
         stats = counted.groupBy(*keys, "__g").agg(*le, *lt).collect()
@@ -92,11 +91,20 @@ def nearest_rank(
             s = state[g]
             r = s["r"]
             values = row["__g"]
-            j = next(i for i in range(_GRID + 1) if row[f"le{i}"] >= r)
+            # The sketch works in doubles, so its largest value may fall short of a long decimal.
+            j = next((i for i in range(_GRID + 1) if row[f"le{i}"] >= r), None)
+            if j is None:
+                below = row[f"le{_GRID}"]
+                if not below:
+                    raise RuntimeError(f"no value of group {g} can be told apart as a double")
+                state[g] = {**s, "r": r - below, "lo": values[_GRID], "m": s["m"] - below}
+                continue
             if row[f"lt{j}"] < r:
                 answers[g] = values[j]
                 continue
             below = row[f"le{j - 1}"] if j > 0 else 0
+            if row[f"lt{j}"] - below >= s["m"]:
+                raise RuntimeError(f"the values of group {g} cannot be narrowed further")
             state[g] = {
                 "r": r - below,
                 "lo": values[j - 1] if j > 0 else s["lo"],

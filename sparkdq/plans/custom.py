@@ -44,12 +44,11 @@ class SqlCheck(Check):
             if problems:
                 raise TypeError("; ".join(problems))
         except Exception as exc:
-            text = str(exc).strip().splitlines()[0] if str(exc).strip() else type(exc).__name__
             return ctx.spark.range(1).select(
                 F.lit(day).alias("run_date"),
                 F.lit(None).cast("boolean").alias("check_pass"),
                 F.lit(None).cast("double").alias("metric_value"),
-                F.lit(f"error: {type(exc).__name__}: {text}"[:1000]).alias("details"),
+                F.lit(f"error: {type(exc).__name__}: {str(exc).strip()}").alias("details"),
             )
         one = df.agg(
             F.count(F.lit(1)).alias("n"),

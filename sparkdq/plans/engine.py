@@ -32,8 +32,8 @@ from sparkdq.operators.base import (
 
 
 def _error_text(exc: Exception) -> str:
-    first = str(exc).strip().splitlines()[0] if str(exc).strip() else type(exc).__name__
-    return f"error: {type(exc).__name__}: {first}"[:1000]
+    """The whole message, for the ``details`` of a check that could not be evaluated."""
+    return f"error: {type(exc).__name__}: {str(exc).strip()}"
 
 
 def _label(check: Check, rows: DataFrame) -> DataFrame:

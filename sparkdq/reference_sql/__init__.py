@@ -29,10 +29,8 @@ SUITE = (
     ("aml__transaction_amount_currency_hard_rules", "FAIL", "hard_rule_bad_cnt", "transaction_amount_currency_hard_rules", {}),
     ("aml__alert_must_link_transaction", "FAIL", "orphan_alert_txn_cnt", "alert_must_link_transaction", {}),
     ("aml__case_closed_must_have_reason", "FAIL", "closed_missing_reason_cnt", "case_closed_must_have_reason", {}),
-    ("general__rowcount_anomaly_7d", "WARN", "deviation_ratio", "volume_anomaly",
-     {"table": "txns", "ts": "transaction_ts", "label": "deviation_ratio"}),
-    ("general__alert_volume_anomaly_7d", "WARN", "alert_deviation_ratio", "volume_anomaly",
-     {"table": "alerts", "ts": "alert_ts", "label": "alert_deviation_ratio"}),
+    ("general__rowcount_anomaly_7d", "WARN", "deviation_ratio", "volume_anomaly_series", {}),
+    ("general__alert_volume_anomaly_7d", "WARN", "alert_deviation_ratio", "volume_anomaly_series", {}),
     ("aml__kyc_missing_rate", "WARN", "kyc_missing_rate", "kyc_missing_rate", {}),
     ("aml__sanctions_fields_coverage", "WARN", "sanctions_bad_rate", "sanctions_fields_coverage", {}),
     ("aml__transaction_p99_sanity", "WARN", "p99_amt", "transaction_p99_sanity", {}),
@@ -50,12 +48,25 @@ def _fill(text: str, **params) -> str:
 
 
 def check_sql(check_name: str, run_date: _dt.date | str) -> str:
-    for name, _sev, _metric, file, params in SUITE:
+    for name, _sev, metric, file, params in SUITE:
+        if name == check_name and file == "volume_anomaly_series":
+            return _one_volume_check(name, metric, run_date)
         if name == check_name:
             return _fill(template(file), run_date=run_date, **params)
     raise KeyError(check_name)
 
 
+def _one_volume_check(name: str, metric: str, run_date: _dt.date | str) -> str:
+    """One date and check of the series, worded as the check words it."""
+    series = _fill(template("volume_anomaly_series"), start=run_date, end=run_date)
+    return f"""
+SELECT check_pass, metric_value,
+       '{metric}=' || metric_value::DECIMAL(24,6)::VARCHAR || ', today_cnt=' || today_cnt::VARCHAR
+         || ', avg_7d=' || avg_7d::DECIMAL(24,6)::VARCHAR || ', threshold=0.30' AS details
+FROM ({series}) WHERE check_name = '{name}'
+"""
+
+
 def suite_sql(run_date: _dt.date | str) -> str:
     parts = [
         f"SELECT DATE '{run_date}' AS run_date, '{name}' AS check_name, '{sev}' AS severity, "

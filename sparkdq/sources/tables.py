@@ -60,7 +60,7 @@ REQUIRED: dict[str, tuple[Column_, ...]] = {
         _c("transaction_id", LongType()),
         _c("account_id", LongType()),
         _c("customer_id", LongType()),
-        _c("amount", DecimalType(18, 2), "numeric"),
+        _c("amount", DecimalType(18, 2), "any numeric"),
         _c("currency", StringType()),
         _c("transaction_ts", TimestampType(), "timestamp"),
     ),
@@ -81,7 +81,7 @@ REQUIRED: dict[str, tuple[Column_, ...]] = {
         _c("closing_reason", StringType()),
     ),
     "sanctions_list": (
-        _c("load_date", DateType(), "date"),
+        _c("load_date", DateType(), "date or timestamp"),
         _c("entity_name", StringType()),
         _c("country", StringType()),
     ),
@@ -140,7 +140,7 @@ FULL: dict[str, tuple[Column_, ...]] = {
         _c("country", StringType()),
         _c("list_source", StringType()),
         _c("aliases", ArrayType(StringType())),
-        _c("load_date", DateType(), "date"),
+        _c("load_date", DateType(), "date or timestamp"),
     ),
 }
 
@@ -155,11 +155,11 @@ class SchemaError(ValueError):
 
 def type_matches(expected: str, found: DataType) -> bool:
     """Does a found column type satisfy the expected type family?"""
-    if expected == "numeric":
+    if expected == "any numeric":
         return isinstance(found, _NUMERIC)
     if expected == "timestamp":
         return isinstance(found, (TimestampType, TimestampNTZType))
-    if expected == "date":
+    if expected == "date or timestamp":
         return isinstance(found, (DateType, TimestampType, TimestampNTZType))
     if expected == "bigint":
         return isinstance(found, LongType)
