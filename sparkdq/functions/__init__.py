@@ -2,7 +2,6 @@
 
 from sparkdq.functions.exprs import (
     as_date,
-    count_where,
     date_text,
     day_of,
     int_text,
@@ -13,7 +12,6 @@ from sparkdq.functions.exprs import (
 
 __all__ = [
     "as_date",
-    "count_where",
     "date_text",
     "day_of",
     "int_text",

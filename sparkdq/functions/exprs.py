@@ -38,11 +38,6 @@ def is_blank(col: str | Column) -> Column:
     return c.isNull() | (c == F.lit(""))
 
 
-def count_where(pred: Column) -> Column:
-    """Number of rows where ``pred`` is true; 0 on empty input."""
-    return F.count_if(pred)
-
-
 def int_text(col: Column) -> Column:
     """Integer-valued metric as text, e.g. ``42``."""
     return col.cast("bigint").cast(StringType())

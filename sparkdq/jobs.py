@@ -4,55 +4,50 @@ Every job takes ``(spark, source)`` first, where ``source`` is a folder
 holding ``txns.parquet``, ``accounts.parquet``, ... (or any source
 :mod:`sparkdq.sources` accepts), and returns a lazy DataFrame.
 
-Parameters that a scheduler would pass (run date, date range, results
-table) are keyword arguments. When the run date is not given it is read
-from the session setting ``sparkdq.run_date``, then falls back to
-:data:`DEFAULT_RUN_DATE`; likewise ``sparkdq.start`` and ``sparkdq.end``
-for ranges. Jobs that write (results, quarantine, stream checkpoints) use
-a fresh folder under ``spark.checkpoint.dir`` unless a target is given.
+Parameters that a scheduler would pass are keyword arguments. A run date that
+is not given is read from the session setting ``sparkdq.run_date``, a range
+from ``sparkdq.start`` and ``sparkdq.end``; there is no other default. Jobs
+that write (results, quarantine, stream checkpoints) use a fresh folder under
+``spark.checkpoint.dir`` unless a target is given. Jobs that gate raise
+``GateFailed`` when a date is blocked, after recording it, unless they are
+called with ``on_block="return"``.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkdq.functions import as_date
 from sparkdq.operators import consistency, listings, profiles
-from sparkdq.operators.base import Context
+from sparkdq.operators.base import Check, Context
 from sparkdq.plans.aml import aml_suite, check_named
 from sparkdq.plans.custom import alerts_missing_ts_check
 from sparkdq.plans.engine import evaluate
-from sparkdq.plans.gate import enforce, gate
+from sparkdq.plans.gate import gate, settle
 from sparkdq.plans.runs import daily_run, record_range
 from sparkdq.plans.sink import read_results, write_results
 from sparkdq.session import fresh_path, use_utc
 from sparkdq.sources import Source, load, load_all, validate
 from sparkdq.streaming.incremental import run_incremental
 
-# Run date and range used when neither the call nor the session names one:
-# a day inside the data span of the bundled example tables.
-DEFAULT_RUN_DATE = _dt.date(2025, 3, 18)
-DEFAULT_SECOND_DATE = _dt.date(2025, 3, 5)
-DEFAULT_START = _dt.date(2025, 1, 1)
-DEFAULT_END = _dt.date(2025, 3, 31)
 
-
-def _setting(spark: SparkSession, key: str, fallback: _dt.date) -> _dt.date:
-    value = spark.conf.get(f"sparkdq.{key}", None)
-    return as_date(value) if value else fallback
+def _date(spark: SparkSession, name: str, given) -> _dt.date:
+    value = given if given is not None else spark.conf.get(f"sparkdq.{name}", None)
+    if value is None:
+        raise ValueError(f"give {name}= or set sparkdq.{name}")
+    return as_date(value)
 
 
 def _run_date(spark, run_date) -> _dt.date:
-    return as_date(run_date) if run_date is not None else _setting(spark, "run_date", DEFAULT_RUN_DATE)
+    return _date(spark, "run_date", run_date)
 
 
 def _range(spark, start, end) -> tuple[_dt.date, _dt.date]:
-    s = as_date(start) if start is not None else _setting(spark, "start", DEFAULT_START)
-    e = as_date(end) if end is not None else _setting(spark, "end", DEFAULT_END)
-    return s, e
+    return _date(spark, "start", start), _date(spark, "end", end)
 
 
 def _tables(spark: SparkSession, source: Source, columns: str = "required") -> dict[str, DataFrame]:
@@ -67,7 +62,7 @@ def run_check(spark: SparkSession, source: Source, name: str, run_date=None) ->
     """One suite check run alone: ``check_pass, metric_value, details``."""
     tables = _tables(spark, source)
     d = _run_date(spark, run_date)
-    rows = evaluate(spark, tables, [check_named(name)], d, d, combine=False)
+    rows = evaluate(spark, tables, [check_named(name)], d)
     return rows.select("check_pass", "metric_value", "details")
 
 
@@ -159,10 +154,10 @@ def transaction_p99_sanity_approx(spark, source, run_date=None):
 # ---------------------------------------------------------------- suite and runs
 
 
-def suite_results(spark: SparkSession, source: Source, run_date=None) -> DataFrame:
-    """Every suite check for one run date, labelled; one combined plan."""
+def suite_results(spark: SparkSession, source: Source, run_date=None, checks: Sequence[Check] = ()) -> DataFrame:
+    """Every suite check for one run date, and your own ``checks``, labelled; one combined plan."""
     d = _run_date(spark, run_date)
-    return evaluate(spark, _tables(spark, source), aml_suite(), d, d)
+    return evaluate(spark, _tables(spark, source), [*aml_suite(), *checks], d)
 
 
 def gatekeeper(
@@ -170,36 +165,46 @@ def gatekeeper(
     source: Source,
     run_date=None,
     results: DataFrame | None = None,
-    on_block: str = "return",
+    checks: Sequence[Check] = (),
+    on_block: str = "raise",
 ):
-    """Pass-or-block verdict for the run date over the suite's rows (or given ``results``).
-
-    ``on_block="raise"`` stops the caller with ``GateFailed`` when the date is blocked.
-    """
+    """Pass-or-block verdict for the run date over the suite's rows (or given ``results``)."""
     d = _run_date(spark, run_date)
-    rows = results if results is not None else suite_results(spark, source, d)
-    verdict = gate(rows, aml_suite(), d, d)
-    if on_block == "raise":
-        enforce(verdict)
-    return verdict
+    rows = results if results is not None else suite_results(spark, source, d, checks)
+    return settle(gate(rows, [*aml_suite(), *checks], d), on_block)
 
 
-def daily_dq_run(spark, source, run_date=None, target: str | None = None, on_block: str = "return"):
-    """The daily job: validate inputs, run the suite, replace the date's results, gate.
-
-    ``on_block="raise"`` stops the caller with ``GateFailed`` when the
-    date is blocked (after recording); the default returns the verdict.
-    """
+def daily_dq_run(
+    spark, source, run_date=None, target: str | None = None, checks: Sequence[Check] = (), on_block: str = "raise"
+):
+    """The daily job: validate inputs, run the suite, replace the date's results, gate."""
     d = _run_date(spark, run_date)
     target = target or fresh_path(spark, "dq_results")
-    return daily_run(spark, source, d, target, on_block=on_block)
+    return daily_run(spark, source, d, target, [*aml_suite(), *checks], on_block)
 
 
-def dq_backfill_range(spark, source, start=None, end=None, target: str | None = None, on_block: str = "return"):
+def recorded_daily_run(
+    spark, source, target: str, run_date=None, checks: Sequence[Check] = (), on_block: str = "raise"
+) -> DataFrame:
+    """As :func:`daily_dq_run`, returning the rows that the results table now holds for the date."""
+    d = _run_date(spark, run_date)
+    daily_run(spark, source, d, target, [*aml_suite(), *checks], on_block)
+    return read_results(spark, target).where(F.col("run_date") == F.lit(d))
+
+
+def dq_backfill_range(
+    spark,
+    source,
+    start=None,
+    end=None,
+    target: str | None = None,
+    checks: Sequence[Check] = (),
+    on_block: str = "raise",
+):
     """Record suite results and verdicts for every date of a range in one job."""
     s, e = _range(spark, start, end)
     target = target or fresh_path(spark, "dq_results")
-    return record_range(spark, source, s, e, target, on_block=on_block)
+    return record_range(spark, source, s, e, target, [*aml_suite(), *checks], on_block)
 
 
 def suite_history(spark, source, start=None, end=None) -> DataFrame:
@@ -219,24 +224,17 @@ def suite_incremental(spark, source, target: str | None = None, checkpoint: str
     return read_results(spark, target)
 
 
-def results_sink(spark, source, first=None, second=None, target: str | None = None) -> DataFrame:
-    """Write the suite for the first date, the second, then the first again, replacing dates."""
-    d1 = _run_date(spark, first)
-    d2 = as_date(second) if second is not None else DEFAULT_SECOND_DATE
+def results_sink(spark, source, dates, target: str | None = None, mode: str = "replace_day") -> DataFrame:
+    """Write the suite for each of ``dates`` in turn; a date that comes again replaces its rows."""
     target = target or fresh_path(spark, "dq_results")
-    for d in (d1, d2, d1):
-        write_results(suite_results(spark, source, d), target, mode="replace_day")
+    for d in dates:
+        write_results(suite_results(spark, source, d), target, mode)
     return read_results(spark, target)
 
 
-def results_sink_append(spark, source, first=None, second=None, target: str | None = None) -> DataFrame:
-    """As :func:`results_sink` in append mode: the first date's rows end up twice."""
-    d1 = _run_date(spark, first)
-    d2 = as_date(second) if second is not None else DEFAULT_SECOND_DATE
-    target = target or fresh_path(spark, "dq_results")
-    for d in (d1, d2, d1):
-        write_results(suite_results(spark, source, d), target, mode="append")
-    return read_results(spark, target)
+def results_sink_append(spark, source, dates, target: str | None = None) -> DataFrame:
+    """As :func:`results_sink` in append mode: a date that comes again has its rows twice."""
+    return results_sink(spark, source, dates, target, mode="append")
 
 
 def source_day_slice(spark, source, table: str = "txns", day_col: str | None = "transaction_ts", run_date=None):
@@ -251,10 +249,10 @@ def input_schema_check(spark, source) -> DataFrame:
     return validate(spark, source)
 
 
-def custom_sql_check(spark, source, run_date=None) -> DataFrame:
-    """A user SQL check (alerts without a firing time) joined to the suite as a labelled row."""
+def custom_sql_check(spark, source, run_date=None, check: Check | None = None) -> DataFrame:
+    """A user SQL check (by default: alerts without a firing time) as a labelled row of the suite."""
     d = _run_date(spark, run_date)
-    return evaluate(spark, _tables(spark, source), [alerts_missing_ts_check()], d, d)
+    return evaluate(spark, _tables(spark, source), [check or alerts_missing_ts_check()], d)
 
 
 # ---------------------------------------------------------------- listings
@@ -324,7 +322,7 @@ def daily_volume_series(spark, source):
 def volume_anomaly_series(spark, source, start=None, end=None) -> DataFrame:
     """Both volume checks for every run date of a range, with counts and baselines."""
     s, e = _range(spark, start, end)
-    ctx = Context(spark, _tables(spark, source), s, e)
+    ctx = Context(spark, _tables(spark, source), [(s, e)])
     parts = []
     for name in ("general__rowcount_anomaly_7d", "general__alert_volume_anomaly_7d"):
         check = check_named(name)
@@ -362,7 +360,6 @@ def referential_integrity_matrix(spark, source):
     return profiles.referential_integrity_matrix(_tables(spark, source, columns="full"))
 
 
-
 # ---------------------------------------------------------------- consistency and arrival
 
 

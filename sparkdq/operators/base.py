@@ -1,13 +1,14 @@
 """Check model: what a check is and how its rows are shaped.
 
-A check turns input tables into one result row per run date:
-``(run_date, check_pass, metric_value, details)``.
+A check turns input tables into one labelled result row per run date; see
+:data:`RESULTS_COLUMNS`.
 
 Most checks are *aggregate checks*: a set of named aggregate expressions
 over a shared *frame* (a table, a day slice of it, or a pre-aggregated
 derivation of it), plus a verdict that maps the aggregated values to the
 three result columns. Aggregate checks over the same frame are evaluated
-together in one ``groupBy(run_date).agg(...)`` so the frame is scanned once.
+together in one ``groupBy(run_date).agg(...)``, and the one aggregated row of a
+date is then turned into the rows of all its checks, so the frame is scanned once.
 
 Checks that need more than one aggregate level (the trailing-mean volume
 check, the exact quantile, user SQL) implement :meth:`Check.build` directly.
@@ -17,7 +18,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,7 +27,6 @@ from pyspark.sql import functions as F
 FAIL = "FAIL"
 WARN = "WARN"
 
-RESULT_SCHEMA = "run_date date, check_pass boolean, metric_value double, details string"
 RESULTS_SCHEMA = (
     "run_date date, check_name string, severity string, metric_name string, "
     "check_pass boolean, metric_value double, details string"
@@ -42,31 +42,41 @@ RESULTS_COLUMNS = [
 ]
 
 
+def date_runs(dates: Collection[_dt.date]) -> list[tuple[_dt.date, _dt.date]]:
+    """The dates as unbroken stretches ``(first, last)``, in order."""
+    runs: list[tuple[_dt.date, _dt.date]] = []
+    for d in sorted(set(dates)):
+        if runs and (d - runs[-1][1]).days == 1:
+            runs[-1] = (runs[-1][0], d)
+        else:
+            runs.append((d, d))
+    return runs
+
+
 class Context:
-    """Inputs of one evaluation: the tables and the inclusive run-date range.
+    """Inputs of one evaluation: the tables and the run dates, as inclusive stretches.
 
     Frames are memoised by key, so checks that ask for the same frame get
-    the same DataFrame and Spark sees one subtree (and reuses its exchange).
+    the same DataFrame.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         tables: Mapping[str, DataFrame],
-        start: _dt.date,
-        end: _dt.date,
+        runs: Sequence[tuple[_dt.date, _dt.date]],
     ):
-        if end < start:
-            raise ValueError(f"empty date range {start}..{end}")
+        for start, end in runs:
+            if end < start:
+                raise ValueError(f"empty date range {start}..{end}")
         self.spark = spark
-        self.tables = dict(tables)
-        self.start = start
-        self.end = end
+        self.tables = tables
+        self.runs = list(runs)
         self._frames: dict[str, DataFrame] = {}
 
     @property
-    def n_days(self) -> int:
-        return (self.end - self.start).days + 1
+    def dates(self) -> list[_dt.date]:
+        return [a + _dt.timedelta(days=i) for a, b in self.runs for i in range((b - a).days + 1)]
 
     def table(self, name: str) -> DataFrame:
         return self.tables[name]
@@ -76,26 +86,24 @@ class Context:
             self._frames[key] = build(self)
         return self._frames[key]
 
+    def covers(self, day: Column, before: int = 0) -> Column:
+        """Is ``day`` a run date or one of the ``before`` days before one? Reaches the scan as a filter."""
+        inside = F.lit(False)
+        for start, end in self.runs:
+            inside = inside | day.between(F.lit(start - _dt.timedelta(days=before)), F.lit(end))
+        return inside
+
+    def _each_date(self) -> Column:
+        stretches = [F.sequence(F.lit(start), F.lit(end)) for start, end in self.runs]
+        return F.explode(F.concat(*stretches)).alias("run_date")
+
     def spine(self) -> DataFrame:
-        """One row per run date of the range, column ``run_date``."""
-        return self.spark.range(1).select(
-            F.explode(F.sequence(F.lit(self.start), F.lit(self.end))).alias("run_date")
-        )
+        """One row per run date, column ``run_date``."""
+        return self.spark.range(1).select(self._each_date())
 
     def explode_dates(self, one_row: DataFrame) -> DataFrame:
-        """Repeat a one-row aggregate on every run date of the range."""
-        return one_row.select(
-            F.explode(F.sequence(F.lit(self.start), F.lit(self.end))).alias("run_date"), "*"
-        )
-
-    def error_rows(self, message: str) -> DataFrame:
-        """Result rows for a check that could not be evaluated."""
-        return self.spine().select(
-            "run_date",
-            F.lit(None).cast("boolean").alias("check_pass"),
-            F.lit(None).cast("double").alias("metric_value"),
-            F.lit(message).alias("details"),
-        )
+        """Repeat a one-row aggregate on every run date."""
+        return one_row.select(self._each_date(), "*")
 
 
 @dataclass(frozen=True)
@@ -104,12 +112,14 @@ class Frame:
 
     ``build`` returns the relation; when ``dated`` it carries a ``run_date``
     column and is already limited to the context's range, otherwise it is
-    the whole table and its aggregates hold on every run date.
+    the whole table and its aggregates hold on every run date. ``whole``
+    names the tables of which a dated frame reads rows of any date.
     """
 
     key: str
     build: Callable[[Context], DataFrame]
     dated: bool
+    whole: tuple[str, ...] = ()
 
 
 Verdict = Callable[[Callable[[str], Column], Column], tuple[Column, Column, Column]]
@@ -122,9 +132,39 @@ class Check:
     metric_name: str
 
     def build(self, ctx: Context) -> DataFrame:
-        """Result rows ``run_date, check_pass, metric_value, details`` for the range."""
+        """Labelled result rows for the run dates of ``ctx``."""
         raise NotImplementedError
 
+    def local_to_date(self, growing: Collection[str]) -> bool:
+        """Can new rows in the ``growing`` tables change only the dates at or soon after their own?"""
+        return False
+
+    def labels(self) -> list[Column]:
+        return [
+            F.lit(self.name).alias("check_name"),
+            F.lit(self.severity).alias("severity"),
+            F.lit(self.metric_name).alias("metric_name"),
+        ]
+
+    def labelled(self, rows: DataFrame) -> DataFrame:
+        """``run_date, check_pass, metric_value, details`` with this check's labels."""
+        return rows.select("run_date", *self.labels(), "check_pass", "metric_value", "details")
+
+    def failed(self, ctx: Context, exc: Exception) -> DataFrame:
+        """The rows of a check that could not be evaluated: no verdict, the whole error text."""
+        return self.labelled(
+            ctx.spine().select(
+                "run_date",
+                F.lit(None).cast("boolean").alias("check_pass"),
+                F.lit(None).cast("double").alias("metric_value"),
+                F.lit(error_text(exc)).alias("details"),
+            )
+        )
+
+
+def error_text(exc: Exception) -> str:
+    return f"error: {type(exc).__name__}: {str(exc).strip()}"
+
 
 @dataclass(frozen=True)
 class AggregateCheck(Check):
@@ -146,27 +186,30 @@ class AggregateCheck(Check):
     def qualified(self, name: str) -> str:
         return f"{self.name}__{name}"
 
-    def project(self, aggregated: DataFrame) -> DataFrame:
-        """Result columns from a relation holding this check's aggregates."""
+    def result(self) -> Column:
+        """This check's labelled result, from a row that holds its aggregates."""
 
         def get(name: str) -> Column:
             col = F.col(self.qualified(name))
             return F.coalesce(col, F.lit(0)) if name in self.counts else col
 
         check_pass, metric, details = self.verdict(get, F.col("run_date"))
-        return aggregated.select(
-            "run_date",
+        return F.struct(
+            *self.labels(),
             check_pass.cast("boolean").alias("check_pass"),
             metric.cast("double").alias("metric_value"),
             details.cast("string").alias("details"),
         )
 
+    def local_to_date(self, growing: Collection[str]) -> bool:
+        return self.frame.dated and not set(growing) & set(self.frame.whole)
+
     def build(self, ctx: Context) -> DataFrame:
-        return evaluate_group([self], ctx)[self.name]
+        return evaluate_group([self], ctx)
 
 
-def evaluate_group(checks: list[AggregateCheck], ctx: Context) -> dict[str, DataFrame]:
-    """Evaluate aggregate checks that share one frame with a single aggregation."""
+def evaluate_group(checks: Sequence[AggregateCheck], ctx: Context) -> DataFrame:
+    """Labelled rows of aggregate checks that share one frame, from a single aggregation."""
     frame = checks[0].frame
     rel = ctx.frame(frame.key, frame.build)
     aggs = [c for check in checks for c in check.agg_columns()]
@@ -174,7 +217,7 @@ def evaluate_group(checks: list[AggregateCheck], ctx: Context) -> dict[str, Data
         aggregated = ctx.spine().join(rel.groupBy("run_date").agg(*aggs), "run_date", "left")
     else:
         aggregated = ctx.explode_dates(rel.agg(*aggs))
-    return {check.name: check.project(aggregated) for check in checks}
+    return aggregated.select("run_date", F.inline(F.array(*[check.result() for check in checks])))
 
 
 _PLACEHOLDER = re.compile(r"\{([A-Za-z_][A-Za-z0-9_]*)\}")

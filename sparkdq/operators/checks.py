@@ -32,7 +32,7 @@ def day_frame(table: str, day_col: str) -> Frame:
     def build(ctx: Context) -> DataFrame:
         df = ctx.table(table)
         day = day_of(day_col)
-        return df.where(day.between(F.lit(ctx.start), F.lit(ctx.end))).withColumn("run_date", day)
+        return df.where(ctx.covers(day)).withColumn("run_date", day)
 
     return Frame(f"day:{table}:{day_col}", build, dated=True)
 
@@ -46,11 +46,7 @@ def scoped_frame(table: str, day_col: str | None) -> Frame:
 
 
 def daily_counts(ctx: Context, table: str, day_col: str) -> DataFrame:
-    """``dt, cnt``: rows per date of ``day_col`` over the whole table, NULL times left out.
-
-    Shared by freshness and the volume checks of the same table, so the
-    table's time column is scanned once for all of them.
-    """
+    """``dt, cnt``: rows per date of ``day_col`` over the whole table, NULL times left out."""
 
     def build(c: Context) -> DataFrame:
         return (
@@ -167,6 +163,13 @@ def unique(
     ``metric``, ``total_cnt``, ``distinct_cnt``.
     """
     counts = {"total_cnt": F.count(F.lit(1)), "distinct_cnt": F.count_distinct(col)}
+    scope = scoped_frame(table, day_col)
+
+    # A distinct count shuffles its aggregation once per value, so it shares it with no other check.
+    def ids(ctx: Context) -> DataFrame:
+        return ctx.frame(scope.key, scope.build).select(*(["run_date"] if scope.dated else []), col)
+
+    frame = Frame(f"ids:{scope.key}:{col}", ids, scope.dated)
 
     def verdict(get, d):
         dup = get("total_cnt") - get("distinct_cnt")
@@ -177,9 +180,7 @@ def unique(
         }
         return dup == 0, dup, render(details, texts)
 
-    return AggregateCheck(
-        name, severity, metric_name, frame=scoped_frame(table, day_col), counts=counts, verdict=verdict
-    )
+    return AggregateCheck(name, severity, metric_name, frame=frame, counts=counts, verdict=verdict)
 
 
 def orphan_key_counts(
@@ -196,9 +197,10 @@ def orphan_key_counts(
     The child is first reduced to one row per (``by``, key) with its row
     count, so a key held by a large share of the rows is combined on the
     map side before any shuffle. ``nulls="violate"`` keeps NULL keys as
-    orphans, ``"ignore"`` drops them. With ``narrow_parent`` the parent is
-    semi-joined to the child's keys first, which lets a small child side
-    (a day) be broadcast against a large parent (all history).
+    orphans, ``"ignore"`` drops them. ``narrow_parent`` is for a parent much
+    larger than the child (all history against a day): when the child's keys
+    are few enough to broadcast, only the parent rows that match them are
+    shuffled.
     """
     if nulls not in ("violate", "ignore"):
         raise ValueError("nulls must be 'violate' or 'ignore'")
@@ -206,7 +208,9 @@ def orphan_key_counts(
     keyed = rows.groupBy(*by, key).agg(F.count(F.lit(1)).alias("cnt"))
     parent_keys = parent.select(F.col(parent_key).alias(key))
     if narrow_parent:
-        parent_keys = parent_keys.join(small_key_set(keyed, key), key, "left_semi")
+        few = small_key_set(keyed, key)
+        if few is not None:
+            parent_keys = parent_keys.join(few, key, "left_semi")
     # left_anti keeps NULL child keys: NULL equals nothing
     return keyed.join(parent_keys, key, "left_anti")
 
@@ -216,18 +220,15 @@ def orphan_key_counts(
 BROADCAST_KEY_LIMIT = 4_000_000
 
 
-def small_key_set(rows: DataFrame, key: str, limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
-    """The distinct non-NULL ``key`` values of ``rows``, marked for broadcast when few enough.
+def small_key_set(rows: DataFrame, key: str, limit: int = BROADCAST_KEY_LIMIT) -> DataFrame | None:
+    """The distinct non-NULL ``key`` values of ``rows``, to broadcast; None if over ``limit``.
 
-    The keys are counted first (one small job over ``rows``); only a set
-    proven to hold at most ``limit`` keys is broadcast, so a semi join of
-    a large table against it reads that table without shuffling it. A
-    larger set is returned as it is and joined by shuffle.
+    The keys are counted first (one small job over ``rows``), so only a set
+    of proven size is broadcast and a large table joined to it is read
+    without a shuffle.
     """
     keys = rows.select(key).where(F.col(key).isNotNull()).distinct()
-    if limit > 0 and keys.count() <= limit:
-        return F.broadcast(keys)
-    return keys
+    return F.broadcast(keys) if keys.count() <= limit else None
 
 
 def foreign_key(
@@ -240,23 +241,25 @@ def foreign_key(
     parent_key: str,
     nulls: str = "violate",
     day_col: str | None = None,
+    narrow_parent: bool = False,
     details: str = "orphan_cnt={metric}",
 ) -> Check:
     """Child rows in scope whose ``key`` matches no ``parent_key`` of the whole parent.
 
     Counted per child row; repeated parents change nothing. ``nulls``
-    decides whether a NULL key is an orphan. Passes at 0. Placeholder: ``metric``.
+    decides whether a NULL key is an orphan; for ``narrow_parent`` see
+    :func:`orphan_key_counts`. Passes at 0. Placeholder: ``metric``.
     """
 
     def build(ctx: Context) -> DataFrame:
-        if day_col:
-            rows = ctx.frame(f"day:{child}:{day_col}", day_frame(child, day_col).build)
-            return orphan_key_counts(
-                rows, key, ctx.table(parent), parent_key, nulls, by=["run_date"], narrow_parent=True
-            )
-        return orphan_key_counts(ctx.table(child), key, ctx.table(parent), parent_key, nulls)
+        scope = scoped_frame(child, day_col)
+        rows = ctx.frame(scope.key, scope.build)
+        by = ["run_date"] if scope.dated else []
+        return orphan_key_counts(rows, key, ctx.table(parent), parent_key, nulls, by, narrow_parent)
 
-    frame = Frame(f"orphans:{child}.{key}:{parent}.{parent_key}:{nulls}:{day_col}", build, bool(day_col))
+    frame = Frame(
+        f"orphans:{child}.{key}:{parent}.{parent_key}:{nulls}:{day_col}", build, bool(day_col), (parent,)
+    )
 
     def verdict(get, d):
         n = get("orphans")
@@ -354,13 +357,13 @@ class VolumeAnomaly(Check):
     on_missing_day: str = "skip"
     details: str = "deviation_ratio={metric}, today_cnt={today_cnt}, avg_7d={avg}, threshold={threshold}"
 
+    def local_to_date(self, growing) -> bool:
+        return True
+
     def series(self, ctx: Context) -> DataFrame:
         """``run_date, today_cnt, avg_7d, ratio`` for the range."""
-        import datetime as _dt
-
         daily = daily_counts(ctx, self.table, self.day_col)
-        lo = ctx.start - _dt.timedelta(days=self.lookback_days)
-        window = daily.where(F.col("dt").between(F.lit(lo), F.lit(ctx.end)))
+        window = daily.where(ctx.covers(F.col("dt"), before=self.lookback_days))
         if self.on_missing_day == "zero":
             window = ctx.spine().withColumnRenamed("run_date", "dt").join(window, "dt", "full")
         elif self.on_missing_day != "skip":
@@ -369,7 +372,7 @@ class VolumeAnomaly(Check):
         w = Window.orderBy(F.unix_date("dt")).rangeBetween(-self.lookback_days, -1)
         scored = (
             window.withColumn("avg_7d", F.coalesce(F.avg("cnt").over(w), F.lit(0.0)))
-            .where(F.col("dt").between(F.lit(ctx.start), F.lit(ctx.end)))
+            .where(ctx.covers(F.col("dt")))
             .select(
                 F.col("dt").alias("run_date"),
                 F.coalesce(F.col("cnt"), F.lit(0)).alias("today_cnt"),
@@ -389,11 +392,13 @@ class VolumeAnomaly(Check):
             "avg": six_decimals(F.col("avg_7d")),
             "threshold": F.lit(f"{self.threshold:.2f}"),
         }
-        return s.select(
-            "run_date",
-            (F.col("ratio") <= F.lit(float(self.threshold))).alias("check_pass"),
-            F.col("ratio").cast("double").alias("metric_value"),
-            render(self.details, texts).alias("details"),
+        return self.labelled(
+            s.select(
+                "run_date",
+                (F.col("ratio") <= F.lit(float(self.threshold))).alias("check_pass"),
+                F.col("ratio").cast("double").alias("metric_value"),
+                render(self.details, texts).alias("details"),
+            )
         )
 
 
@@ -428,7 +433,7 @@ class QuantileBound(Check):
     """Nearest-rank ``q`` quantile of the non-NULL values in scope, against ``max_value``.
 
     With no values the check passes with NULL metric and details.
-    ``exact=False`` uses ``percentile_approx`` (rank error at most
+    :meth:`approximate` uses ``percentile_approx`` (rank error at most
     n / ``accuracy``), evaluated inside the shared aggregation of the frame.
     Placeholders: ``metric`` (six decimals), ``threshold``.
     """
@@ -437,11 +442,13 @@ class QuantileBound(Check):
     col: str = ""
     q: float = 0.99
     max_value: float = 10000.0
-    exact: bool = True
     day_col: str | None = None
     accuracy: int = 10_000
     details: str = "quantile={metric}, threshold={threshold}"
 
+    def local_to_date(self, growing) -> bool:
+        return self.day_col is not None
+
     def verdict(self, v: Column) -> tuple[Column, Column, Column]:
         texts = {"metric": six_decimals(v), "threshold": F.lit(f"{self.max_value:.2f}")}
         return (
@@ -450,7 +457,7 @@ class QuantileBound(Check):
             render(self.details, texts),
         )
 
-    def as_aggregate(self) -> AggregateCheck:
+    def approximate(self) -> AggregateCheck:
         return AggregateCheck(
             self.name,
             self.severity,
@@ -461,8 +468,6 @@ class QuantileBound(Check):
         )
 
     def build(self, ctx: Context) -> DataFrame:
-        if not self.exact:
-            return self.as_aggregate().build(ctx)
         frame = scoped_frame(self.table, self.day_col)
         rows = ctx.frame(frame.key, frame.build)
         if frame.dated:
@@ -473,8 +478,8 @@ class QuantileBound(Check):
             # at most one row; max() turns "no values" into one NULL row
             joined = ctx.explode_dates(ranked.agg(F.max(self.col).alias(self.col)))
         p, m, d = self.verdict(F.col(self.col))
-        return joined.select(
-            "run_date", p.alias("check_pass"), m.alias("metric_value"), d.alias("details")
+        return self.labelled(
+            joined.select("run_date", p.alias("check_pass"), m.alias("metric_value"), d.alias("details"))
         )
 
 
@@ -492,7 +497,7 @@ def quantile_bound(
 ) -> Check:
     """See :class:`QuantileBound`."""
     kwargs = {} if details is None else {"details": details}
-    return QuantileBound(
+    bound = QuantileBound(
         name,
         severity,
         metric_name,
@@ -500,7 +505,7 @@ def quantile_bound(
         col=col,
         q=q,
         max_value=max_value,
-        exact=exact,
         day_col=day_col,
         **kwargs,
     )
+    return bound if exact else bound.approximate()

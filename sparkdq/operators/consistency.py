@@ -40,8 +40,9 @@ def latest_accounts(accounts: DataFrame) -> DataFrame:
 
 
 def customer_mismatch_pairs(txns: DataFrame, accounts: DataFrame, run_date) -> DataFrame:
-    """Run-date transactions booked for a customer other than the account's current owner.
+    """Run-date transactions booked for a customer other than the account's owner on that date.
 
+    The owner is that of the account's newest version dated up to the run date.
     One row per (account, owner, stated customer) with the number of
     movements, their total amount and time span. Transactions with a NULL
     account or customer, or whose account is unknown or has no owner, are
@@ -60,7 +61,7 @@ def customer_mismatch_pairs(txns: DataFrame, accounts: DataFrame, run_date) -> D
             F.max("transaction_ts").alias("last_ts"),
         )
     )
-    owners = latest_accounts(accounts).select(
+    owners = latest_accounts(accounts.where(day_of("updated_ts") <= d)).select(
         "account_id", F.col("customer_id").alias("owner_customer_id")
     ).where(F.col("owner_customer_id").isNotNull())
     return (

@@ -6,9 +6,10 @@ corresponding check's metric.
 
 Key sets are computed first on pre-aggregated keys (one row per key
 value), so a key held by a large share of the rows is combined on the map
-side; the rows are then matched against the small key set. Rows with a
-NULL key are split off before any join, so they never pile up in the one
-shuffle partition that NULL hashes to.
+side. The offending keys are usually few: they are counted, broadcast when
+they are, and the full rows are then never shuffled. Rows with a NULL key are
+split off before any join, so they never pile up in the one shuffle partition
+that NULL hashes to.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkdq.functions import as_date, day_of, is_blank
-from sparkdq.operators.checks import orphan_key_counts
+from sparkdq.operators.checks import orphan_key_counts, small_key_set
 
 TXN_COLUMNS = [
     "transaction_id",
@@ -41,14 +42,33 @@ def _day(df: DataFrame, col: str, run_date: _dt.date | str) -> DataFrame:
     return df.where(day_of(col) == F.lit(as_date(run_date)))
 
 
-def _matching_key(rows: DataFrame, key: str, keys: DataFrame, flag: str) -> DataFrame:
-    """``rows`` plus boolean ``flag``: the non-NULL ``key`` is in ``keys``."""
-    marked = keys.select(key).distinct().withColumn(flag, F.lit(True))
+def _keys(offenders: DataFrame, key: str) -> DataFrame:
+    """The offending keys, marked for broadcast when they are few enough."""
+    few = small_key_set(offenders, key)
+    return few if few is not None else offenders.select(key).distinct()
+
+
+def _matching_key(rows: DataFrame, key: str, offenders: DataFrame, flag: str) -> DataFrame:
+    """``rows`` plus boolean ``flag``: the non-NULL ``key`` is among the offenders'."""
+    few = small_key_set(offenders, key)
+    if few is not None:
+        marked = F.broadcast(few.withColumn(flag, F.lit(True)))
+        return rows.join(marked, key, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+    marked = offenders.select(key).distinct().withColumn(flag, F.lit(True))
     with_key = rows.where(F.col(key).isNotNull()).join(marked, key, "left")
     no_key = rows.where(F.col(key).isNull()).withColumn(flag, F.lit(None).cast("boolean"))
     return with_key.unionByName(no_key).withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
+def _repeated_ids(day: DataFrame) -> DataFrame:
+    return (
+        day.where(F.col("transaction_id").isNotNull())
+        .groupBy("transaction_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .where(F.col("n") >= 2)
+    )
+
+
 def transaction_violation_rows(txns: DataFrame, accounts: DataFrame, run_date) -> DataFrame:
     """One row per day-scope transaction and blocking row rule it breaks, plus ``rule``.
 
@@ -58,15 +78,9 @@ def transaction_violation_rows(txns: DataFrame, accounts: DataFrame, run_date) -
     orphan_account (NULL or unknown account).
     """
     day = _day(txns.select(*TXN_COLUMNS), "transaction_ts", run_date)
-    dup_ids = (
-        day.where(F.col("transaction_id").isNotNull())
-        .groupBy("transaction_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") >= 2)
-    )
+    dup_ids = _repeated_ids(day)
     orphan_keys = orphan_key_counts(
-        day.where(F.col("account_id").isNotNull()), "account_id", accounts, "account_id", "ignore",
-        narrow_parent=True,
+        day.where(F.col("account_id").isNotNull()), "account_id", accounts, "account_id", "ignore"
     )
     flagged = _matching_key(day, "transaction_id", dup_ids, "__dup")
     flagged = _matching_key(flagged, "account_id", orphan_keys, "__orphan")
@@ -88,18 +102,13 @@ def transaction_violation_rows(txns: DataFrame, accounts: DataFrame, run_date) -
 
 def duplicate_transaction_ids(txns: DataFrame, run_date) -> DataFrame:
     """Ids held by two or more day-scope rows, with row and distinct-row counts and time span."""
-    day = _day(txns.select(*TXN_COLUMNS), "transaction_ts", run_date).where(
-        F.col("transaction_id").isNotNull()
-    )
-    return (
-        day.groupBy("transaction_id")
-        .agg(
-            F.count(F.lit(1)).alias("row_cnt"),
-            F.count_distinct(F.struct(*TXN_COLUMNS)).alias("distinct_row_cnt"),
-            F.min("transaction_ts").alias("first_ts"),
-            F.max("transaction_ts").alias("last_ts"),
-        )
-        .where(F.col("row_cnt") >= 2)
+    day = _day(txns.select(*TXN_COLUMNS), "transaction_ts", run_date)
+    repeated = day.join(_keys(_repeated_ids(day), "transaction_id"), "transaction_id", "left_semi")
+    return repeated.groupBy("transaction_id").agg(
+        F.count(F.lit(1)).alias("row_cnt"),
+        F.count_distinct(F.struct(*TXN_COLUMNS)).alias("distinct_row_cnt"),
+        F.min("transaction_ts").alias("first_ts"),
+        F.max("transaction_ts").alias("last_ts"),
     )
 
 
@@ -108,8 +117,8 @@ def orphan_transactions(txns: DataFrame, accounts: DataFrame, run_date) -> DataF
     cols = ["transaction_id", "account_id", "customer_id", "amount", "currency", "transaction_ts"]
     day = _day(txns.select(*cols), "transaction_ts", run_date)
     keyed = day.where(F.col("account_id").isNotNull())
-    orphan_keys = orphan_key_counts(keyed, "account_id", accounts, "account_id", "ignore", narrow_parent=True)
-    return keyed.join(orphan_keys.select("account_id"), "account_id", "left_semi").select(*cols).unionByName(
+    orphan_keys = orphan_key_counts(keyed, "account_id", accounts, "account_id", "ignore")
+    return keyed.join(_keys(orphan_keys, "account_id"), "account_id", "left_semi").select(*cols).unionByName(
         day.where(F.col("account_id").isNull())
     )
 
@@ -133,7 +142,7 @@ def orphan_alerts(alerts: DataFrame, txns: DataFrame, run_date) -> DataFrame:
     cols = ["alert_id", "transaction_id", "alert_ts", "rule_code"]
     day = _day(alerts.select(*cols), "alert_ts", run_date).where(F.col("transaction_id").isNotNull())
     orphan_keys = orphan_key_counts(day, "transaction_id", txns, "transaction_id", "ignore", narrow_parent=True)
-    return day.join(orphan_keys.select("transaction_id"), "transaction_id", "left_semi").select(*cols)
+    return day.join(_keys(orphan_keys, "transaction_id"), "transaction_id", "left_semi").select(*cols)
 
 
 def closed_cases_missing_reason(cases: DataFrame) -> DataFrame:

@@ -78,7 +78,7 @@ def blocking_checks() -> list[Check]:
         foreign_key(
             "aml__alert_must_link_transaction", FAIL, "orphan_alert_txn_cnt",
             "alerts", "transaction_id", "txns", "transaction_id", nulls="ignore", day_col="alert_ts",
-            details="orphan_alert_txn_cnt={metric}",
+            narrow_parent=True, details="orphan_alert_txn_cnt={metric}",
         ),
         rules(
             "aml__case_closed_must_have_reason", FAIL, "closed_missing_reason_cnt", "cases",

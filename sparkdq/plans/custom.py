@@ -1,79 +1,72 @@
 """User SQL as a suite check.
 
-The SQL text refers to the input tables as ``{txns}``, ``{alerts}`` and so
-on (PySpark's DataFrame placeholders) and to the run date as the bound
-parameter ``:run_date``. It must return at most one row with
-``check_pass`` (boolean), ``metric_value`` (numeric) and ``details``
-(string). A query that fails to analyse, has the wrong columns or returns
-more than one row yields a row with NULL ``check_pass`` and
-``metric_value`` and the problem in ``details``; zero rows yield no row.
-
-The query is opaque to the engine, so over a date range it is evaluated
-once per date.
+The SQL text names the input tables plainly (``FROM alerts``) or as
+``{alerts}``, and the run date as the bound parameter ``:run_date``. It must
+return at most one row with ``check_pass`` (boolean), ``metric_value``
+(numeric) and ``details`` (string). Zero rows yield no row. A query that
+fails, has the wrong columns or returns more than one row yields a row with
+NULL ``check_pass`` and ``metric_value`` and the problem in ``details``.
+
+The query is opaque to the engine, so it runs once per run date while the
+suite is put together, and only its one result row joins the suite: whatever
+goes wrong in it stays with it.
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StringType
 
-from sparkdq.operators.base import Check, Context
+from sparkdq.operators.base import RESULTS_COLUMNS, RESULTS_SCHEMA, Check, Context, error_text
+
+EXPECTED = {
+    "check_pass": (BooleanType, "boolean"),
+    "metric_value": (NumericType, "numeric"),
+    "details": (StringType, "string"),
+}
 
 
 @dataclass(frozen=True)
 class SqlCheck(Check):
     sql: str = ""
 
-    def one_date(self, ctx: Context, day) -> DataFrame:
+    def query(self, ctx: Context, day) -> DataFrame:
+        """The user's query over the tables that its text names."""
+        named = {t: ctx.table(t) for t in ctx.tables if re.search(rf"\b{t}\b", self.sql, re.IGNORECASE)}
+        views = ", ".join(f"{t} AS (SELECT * FROM {{{t}}})" for t in named)
+        text = self.sql.strip().rstrip(";")
+        if views:
+            text = f"WITH {views} SELECT * FROM (\n{text}\n)"
+        return ctx.spark.sql(text, args={"run_date": day}, **named)
+
+    def result(self, ctx: Context, day) -> tuple | None:
+        """``check_pass, metric_value, details`` for one date; None when the query returns no row."""
         try:
-            df = ctx.spark.sql(self.sql, args={"run_date": day}, **ctx.tables)
-            fields = {f.name: f.dataType for f in df.schema.fields}
-            problems = []
-            for col, kind, label in (
-                ("check_pass", BooleanType, "boolean"),
-                ("metric_value", NumericType, "numeric"),
-                ("details", StringType, "string"),
-            ):
-                if col not in fields:
-                    problems.append(f"missing column {col}")
-                elif not isinstance(fields[col], kind):
-                    problems.append(f"{col} is {fields[col].simpleString()}, expected {label}")
+            df = self.query(ctx, day)
+            found = {f.name: f.dataType for f in df.schema.fields}
+            problems = [
+                f"missing column {c}" if c not in found else f"{c} is {found[c].simpleString()}, expected {label}"
+                for c, (kind, label) in EXPECTED.items()
+                if not isinstance(found.get(c), kind)
+            ]
             if problems:
                 raise TypeError("; ".join(problems))
+            rows = df.select("check_pass", F.col("metric_value").cast("double"), "details").take(2)
+            if len(rows) > 1:
+                raise ValueError("the query returned more than one row")
+            return tuple(rows[0]) if rows else None
         except Exception as exc:
-            return ctx.spark.range(1).select(
-                F.lit(day).alias("run_date"),
-                F.lit(None).cast("boolean").alias("check_pass"),
-                F.lit(None).cast("double").alias("metric_value"),
-                F.lit(f"error: {type(exc).__name__}: {str(exc).strip()}").alias("details"),
-            )
-        one = df.agg(
-            F.count(F.lit(1)).alias("n"),
-            F.first("check_pass").alias("p"),
-            F.first("metric_value").cast("double").alias("m"),
-            F.first("details").alias("d"),
-        )
-        many = F.col("n") > 1
-        return one.where(F.col("n") > 0).select(
-            F.lit(day).alias("run_date"),
-            F.when(many, F.lit(None)).otherwise(F.col("p")).cast("boolean").alias("check_pass"),
-            F.when(many, F.lit(None)).otherwise(F.col("m")).cast("double").alias("metric_value"),
-            F.when(many, F.concat(F.lit("error: query returned "), F.col("n").cast("string"), F.lit(" rows")))
-            .otherwise(F.col("d"))
-            .alias("details"),
-        )
+            return None, None, error_text(exc)
 
     def build(self, ctx: Context) -> DataFrame:
-        import datetime as _dt
-
-        out = None
-        for i in range(ctx.n_days):
-            part = self.one_date(ctx, ctx.start + _dt.timedelta(days=i))
-            out = part if out is None else out.unionByName(part)
-        return out
+        results = {day: self.result(ctx, day) for day in ctx.dates}
+        labels = (self.name, self.severity, self.metric_name)
+        rows = [(day, *labels, *found) for day, found in results.items() if found is not None]
+        return ctx.spark.createDataFrame(rows, RESULTS_SCHEMA).select(*RESULTS_COLUMNS)
 
 
 def sql_check(name: str, severity: str, metric_name: str, sql: str) -> Check:
@@ -85,7 +78,7 @@ ALERTS_MISSING_TS_SQL = """
 SELECT n = 0 AS check_pass,
        CAST(n AS DOUBLE) AS metric_value,
        CONCAT('alerts_missing_ts_cnt=', CAST(n AS STRING)) AS details
-FROM (SELECT COUNT_IF(alert_ts IS NULL) AS n FROM {alerts})
+FROM (SELECT COUNT_IF(alert_ts IS NULL) AS n FROM alerts)
 """
 
 

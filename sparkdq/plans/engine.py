@@ -1,51 +1,45 @@
-"""Evaluate a list of checks over a run-date range as one lazy plan.
+"""Evaluate a list of checks over run dates as one plan.
 
 Aggregate checks that share a frame are reduced in one aggregation, so
-for example the row count, key-field, uniqueness and hard-rule checks of
-the transactions table cost one filtered scan between them. Every check is
-analysed on its own first: one that does not resolve (a missing column, a
-type error) yields rows with NULL ``check_pass`` and the error in
-``details`` while the others still run.
-
-A check can also fail only when it runs (a user query raising an error,
-an overflow under ANSI mode). One plan then fails as a whole, so
-:func:`write_isolated` retries a failed write with every check run alone
-and records the failing ones the same way.
+for example the row count, key-field and hard-rule checks of the
+transactions table cost one filtered scan between them. A check that does
+not resolve (a missing table or column, a type error) yields rows with NULL
+``check_pass`` and the error in ``details`` while the others still run.
+
+A check can also fail only when it runs (an overflow under ANSI mode). One
+plan then fails as a whole, so :func:`isolated` retries a failed job with
+every check run alone and reports the failing ones the same way.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Callable, Mapping, Sequence
+import logging
+from collections.abc import Callable, Collection, Mapping, Sequence
+from functools import reduce
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sparkdq.functions import as_date
 from sparkdq.operators.base import (
     RESULTS_COLUMNS,
+    RESULTS_SCHEMA,
     AggregateCheck,
     Check,
     Context,
+    date_runs,
     evaluate_group,
 )
 
+T = TypeVar("T")
+log = logging.getLogger(__name__)
 
-def _error_text(exc: Exception) -> str:
-    """The whole message, for the ``details`` of a check that could not be evaluated."""
-    return f"error: {type(exc).__name__}: {str(exc).strip()}"
 
-
-def _label(check: Check, rows: DataFrame) -> DataFrame:
-    return rows.select(
-        "run_date",
-        F.lit(check.name).alias("check_name"),
-        F.lit(check.severity).alias("severity"),
-        F.lit(check.metric_name).alias("metric_name"),
-        "check_pass",
-        "metric_value",
-        "details",
-    )
+def _context(spark, tables, start, end, only) -> Context:
+    start = as_date(start)
+    end = as_date(end) if end is not None else start
+    return Context(spark, tables, [(start, end)] if only is None else date_runs(only))
 
 
 def evaluate(
@@ -54,59 +48,39 @@ def evaluate(
     checks: Sequence[Check],
     start: _dt.date | str,
     end: _dt.date | str | None = None,
-    combine: bool = True,
+    only: Collection[_dt.date] | None = None,
 ) -> DataFrame:
-    """Labelled result rows for every check and run date in ``start..end``.
+    """Labelled result rows for every check and run date in ``start..end``, or for the dates ``only``.
 
     Columns: run_date, check_name, severity, metric_name, check_pass,
-    metric_value, details. With ``combine=False`` every check gets its own
-    aggregation, which is how a check "run alone" is defined.
+    metric_value, details.
     """
-    start = as_date(start)
-    end = as_date(end) if end is not None else start
-    ctx = Context(spark, tables, start, end)
-    parts: dict[str, DataFrame] = {}
-
-    groups: dict[str, list[AggregateCheck]] = {}
+    ctx = _context(spark, tables, start, end, only)
+    groups: dict[str, list[Check]] = {}
     for check in checks:
-        if combine and isinstance(check, AggregateCheck):
-            groups.setdefault(check.frame.key, []).append(check)
-            continue
-        try:
-            rows = check.build(ctx)
-            rows.schema
-            parts[check.name] = rows
-        except Exception as exc:
-            parts[check.name] = ctx.error_rows(_error_text(exc))
+        key = check.frame.key if isinstance(check, AggregateCheck) else f"alone:{check.name}"
+        groups.setdefault(key, []).append(check)
+    parts = [part for group in groups.values() for part in _resolved(group, ctx)]
+    if not parts:
+        return spark.createDataFrame([], RESULTS_SCHEMA)
+    return reduce(DataFrame.unionByName, parts).select(*RESULTS_COLUMNS)
 
-    for group in groups.values():
-        try:
-            built = evaluate_group(group, ctx)
-            for rows in built.values():
-                rows.schema
-            parts.update(built)
-        except Exception:
-            # one member does not resolve: evaluate the members alone so the
-            # others still share a scan and only the broken one reports an error
-            good = []
-            for check in group:
-                try:
-                    check.build(ctx).schema
-                    good.append(check)
-                except Exception as exc:
-                    parts[check.name] = ctx.error_rows(_error_text(exc))
-            if good:
-                parts.update(evaluate_group(good, ctx))
-
-    out = None
-    for check in checks:
-        labelled = _label(check, parts[check.name])
-        out = labelled if out is None else out.unionByName(labelled)
-    if out is None:
-        from sparkdq.operators.base import RESULTS_SCHEMA
 
-        return spark.createDataFrame([], RESULTS_SCHEMA)
-    return out.select(*RESULTS_COLUMNS)
+def _resolved(group: list[Check], ctx: Context) -> list[DataFrame]:
+    """The rows of checks that share a frame; those that do not resolve are told apart."""
+    try:
+        return [group[0].build(ctx) if len(group) == 1 else evaluate_group(group, ctx)]
+    except Exception as exc:
+        if len(group) == 1:
+            return [group[0].failed(ctx, exc)]
+    good, parts = [], []
+    for check in group:
+        try:
+            check.build(ctx)
+            good.append(check)
+        except Exception as exc:
+            parts.append(check.failed(ctx, exc))
+    return parts + ([evaluate_group(good, ctx)] if good else [])
 
 
 def evaluate_alone(
@@ -115,51 +89,29 @@ def evaluate_alone(
     checks: Sequence[Check],
     start: _dt.date | str,
     end: _dt.date | str | None = None,
+    only: Collection[_dt.date] | None = None,
 ) -> DataFrame:
-    """Result rows with every check run as its own job; a failing one gives error rows.
+    """As :func:`evaluate`, with every check run as its own job; a failing one gives error rows.
 
-    Each check's rows (one per run date) are computed and kept; a check
-    whose job fails gets rows with NULL ``check_pass`` and the error in
-    ``details``. Only these small result rows pass through the driver.
+    Only the small result rows (one per check and run date) pass through the driver.
     """
-    start = as_date(start)
-    end = as_date(end) if end is not None else start
-    ctx = Context(spark, tables, start, end)
+    ctx = _context(spark, tables, start, end, only)
     rows: list = []
     for check in checks:
         try:
-            rows.extend(evaluate(spark, tables, [check], start, end, combine=False).collect())
+            rows.extend(evaluate(spark, tables, [check], start, end, only).collect())
         except Exception as exc:
-            rows.extend(_label(check, ctx.error_rows(_error_text(exc))).select(*RESULTS_COLUMNS).collect())
-    from sparkdq.operators.base import RESULTS_SCHEMA
-
+            rows.extend(check.failed(ctx, exc).select(*RESULTS_COLUMNS).collect())
     return spark.createDataFrame(rows, RESULTS_SCHEMA)
 
 
-def write_isolated(
-    spark: SparkSession,
-    tables: Mapping[str, DataFrame],
-    checks: Sequence[Check],
-    start: _dt.date | str,
-    end: _dt.date | str | None,
-    write: Callable[[DataFrame], None],
-) -> None:
-    """Write the combined plan's rows; if that job fails, write :func:`evaluate_alone`'s rows.
+def isolated(job: Callable[[Callable[..., DataFrame]], T]) -> T:
+    """Run ``job(evaluate)``; if it fails, log why and run ``job(evaluate_alone)``.
 
-    A failed write commits nothing, so the retry starts from a clean table.
+    A failed write commits nothing, so the second attempt starts from a clean table.
     """
     try:
-        write(evaluate(spark, tables, checks, start, end))
+        return job(evaluate)
     except Exception:
-        write(evaluate_alone(spark, tables, checks, start, end))
-
-
-def evaluate_each(
-    spark: SparkSession,
-    tables: Mapping[str, DataFrame],
-    checks: Sequence[Check],
-    start: _dt.date | str,
-    end: _dt.date | str | None = None,
-) -> list[DataFrame]:
-    """One result DataFrame per check, each evaluated alone."""
-    return [evaluate(spark, tables, [c], start, end, combine=False) for c in checks]
+        log.warning("the combined checks failed, running each alone", exc_info=True)
+        return job(evaluate_alone)

@@ -18,20 +18,6 @@ from pyspark.sql import functions as F
 from sparkdq.functions import as_date
 from sparkdq.operators.base import FAIL, WARN, Check
 
-VERDICT_SCHEMA = (
-    "run_date date, gate_pass boolean, failed_cnt bigint, unknown_cnt bigint, "
-    "missing_cnt bigint, warn_cnt bigint, blocking_checks string"
-)
-VERDICT_COLUMNS = [
-    "run_date",
-    "gate_pass",
-    "failed_cnt",
-    "unknown_cnt",
-    "missing_cnt",
-    "warn_cnt",
-    "blocking_checks",
-]
-
 
 class GateFailed(RuntimeError):
     """Raised by :func:`enforce` when a run date is blocked."""
@@ -106,3 +92,12 @@ def enforce(verdicts: DataFrame) -> list[dict]:
     if any(not r["gate_pass"] for r in rows):
         raise GateFailed(rows)
     return rows
+
+
+def settle(verdicts: DataFrame, on_block: str) -> DataFrame:
+    """The verdicts; with ``on_block="raise"`` a blocked date raises, with ``"return"`` it does not."""
+    if on_block == "raise":
+        enforce(verdicts)
+    elif on_block != "return":
+        raise ValueError("on_block must be 'raise' or 'return'")
+    return verdicts

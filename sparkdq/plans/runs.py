@@ -1,4 +1,4 @@
-"""Whole runs: the daily job, a backfill over a date range, results history.
+"""Whole runs: the daily job and a backfill over a date range.
 
 A run reads the six tables with their declared schemas (rejecting a table
 that lacks a needed column before any check runs), evaluates the suite as
@@ -19,26 +19,13 @@ from pyspark.sql import functions as F
 from sparkdq.functions import as_date
 from sparkdq.operators.base import Check
 from sparkdq.plans.aml import aml_suite
-from sparkdq.plans.engine import evaluate, write_isolated
-from sparkdq.plans.gate import enforce, gate
+from sparkdq.plans.engine import isolated
+from sparkdq.plans.gate import gate, settle
 from sparkdq.plans.sink import read_results, write_results
 from sparkdq.session import use_utc
 from sparkdq.sources import Source, load_all, require_valid
 
 
-def suite_history(
-    spark: SparkSession,
-    source: Source,
-    start,
-    end,
-    checks: Sequence[Check] | None = None,
-) -> DataFrame:
-    """Suite rows for every run date of ``start..end``, equal to the daily suite on each date."""
-    use_utc(spark)
-    tables = load_all(spark, source)
-    return evaluate(spark, tables, checks or aml_suite(), start, end)
-
-
 def record_range(
     spark: SparkSession,
     source: Source,
@@ -59,14 +46,9 @@ def record_range(
     checks = list(checks or aml_suite())
     require_valid(spark, source)
     tables = load_all(spark, source)
-    write_isolated(spark, tables, checks, start, end, lambda rows: write_results(rows, target, mode="replace_day"))
+    isolated(lambda evaluate: write_results(evaluate(spark, tables, checks, start, end), target))
     recorded = read_results(spark, target).where(F.col("run_date").between(F.lit(start), F.lit(end)))
-    verdicts = gate(recorded, checks, start, end)
-    if on_block == "raise":
-        enforce(verdicts)
-    elif on_block != "return":
-        raise ValueError("on_block must be 'raise' or 'return'")
-    return verdicts
+    return settle(gate(recorded, checks, start, end), on_block)
 
 
 def daily_run(

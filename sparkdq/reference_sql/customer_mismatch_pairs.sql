@@ -1,10 +1,10 @@
--- Day movements whose stated customer differs from the newest owner of the booking account.
+-- Day movements whose stated customer differs from the booking account's newest owner up to that day.
 WITH owner AS (
   SELECT account_id, customer_id AS owner_customer_id FROM (
     SELECT *, ROW_NUMBER() OVER (PARTITION BY account_id ORDER BY updated_ts DESC NULLS LAST,
       customer_id DESC NULLS LAST, account_type DESC NULLS LAST, status DESC NULLS LAST,
       opened_date DESC NULLS LAST) AS rn
-    FROM accounts WHERE account_id IS NOT NULL
+    FROM accounts WHERE account_id IS NOT NULL AND CAST(timezone('UTC', updated_ts) AS DATE) <= DATE '{run_date}'
   ) WHERE rn = 1 AND customer_id IS NOT NULL
 )
 SELECT DATE '{run_date}' AS run_date, t.account_id, o.owner_customer_id, t.customer_id,

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -39,7 +38,3 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under :func:`shared_dir` for one run's output."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def join_path(base: str, *parts: str) -> str:
-    return os.path.join(base, *parts) if "://" not in base else "/".join([base.rstrip("/"), *parts])

@@ -4,10 +4,12 @@ A *source* is where the six logical tables live. It may be
 
 * a directory path: table ``t`` is read from ``{path}/{t}.parquet``
   (a file or a folder of part files);
-* a ``dict`` mapping table names to DataFrames (tests, streaming batches);
-* a string ``"catalog:db"``: table ``t`` is ``spark.table("db.t")``.
+* a string ``"catalog:db"``: table ``t`` is ``spark.table("db.t")``;
+* a ``dict`` from logical table names to DataFrames or to where each table is
+  stored: a path, or ``"catalog:db.name"``.
 
-Only declared columns are kept, cast to their declared types, in declared
+Only declared columns are kept, cast to their declared types (amounts keep
+any numeric type they have, so no check judges a rounded amount), in declared
 order; extra columns are ignored. A missing declared column is an error
 raised before any check runs.
 """
@@ -39,7 +41,7 @@ from pyspark.sql.types import (
 
 from sparkdq.functions import as_date, day_of
 
-Source = str | Mapping[str, DataFrame]
+Source = str | Mapping[str, DataFrame | str]
 
 
 @dataclass(frozen=True)
@@ -145,6 +147,7 @@ FULL: dict[str, tuple[Column_, ...]] = {
 }
 
 TABLES = tuple(REQUIRED)
+CATALOG = "catalog:"
 
 _NUMERIC = (ByteType, ShortType, IntegerType, LongType, FloatType, DoubleType, DecimalType)
 
@@ -175,10 +178,15 @@ def raw_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
     if isinstance(source, Mapping):
         if table not in source:
             raise SchemaError(f"table {table!r} is not in the source")
-        return source[table]
+        stored = source[table]
+        if isinstance(stored, DataFrame):
+            return stored
+        if stored.startswith(CATALOG):
+            return spark.table(stored[len(CATALOG):])
+        return spark.read.parquet(stored)
     text = str(source)
-    if text.startswith("catalog:"):
-        namespace = text[len("catalog:"):]
+    if text.startswith(CATALOG):
+        namespace = text[len(CATALOG):]
         return spark.table(f"{namespace}.{table}" if namespace else table)
     return spark.read.parquet(f"{text.rstrip('/')}/{table}.parquet")
 
@@ -192,7 +200,7 @@ def conform(df: DataFrame, table: str, columns: tuple[Column_, ...]) -> DataFram
     cols = []
     for c in columns:
         found = present[c.name.lower()].dataType
-        if found == c.dtype:
+        if found == c.dtype or (c.expected == "any numeric" and isinstance(found, _NUMERIC)):
             cols.append(F.col(f"`{present[c.name.lower()].name}`").alias(c.name))
         else:
             cols.append(F.col(f"`{present[c.name.lower()].name}`").cast(c.dtype).alias(c.name))
@@ -267,6 +275,27 @@ def require_valid(spark: SparkSession, source: Source, tables: tuple[str, ...] =
         raise SchemaError("; ".join(bad))
 
 
-def load_all(spark: SparkSession, source: Source, columns: str = "required") -> dict[str, DataFrame]:
-    """All six tables, conformed."""
-    return {t: load(spark, source, t, columns=columns) for t in TABLES}
+class Tables(Mapping):
+    """The six tables, each loaded and conformed when it is first asked for."""
+
+    def __init__(self, spark: SparkSession, source: Source, columns: str = "required"):
+        self._load = lambda table: load(spark, source, table, columns=columns)
+        self._loaded: dict[str, DataFrame] = {}
+
+    def __getitem__(self, table: str) -> DataFrame:
+        if table not in REQUIRED:
+            raise KeyError(table)
+        if table not in self._loaded:
+            self._loaded[table] = self._load(table)
+        return self._loaded[table]
+
+    def __iter__(self):
+        return iter(TABLES)
+
+    def __len__(self) -> int:
+        return len(TABLES)
+
+
+def load_all(spark: SparkSession, source: Source, columns: str = "required") -> Tables:
+    """All six tables; a job reads, and fails on, only those that it uses."""
+    return Tables(spark, source, columns)

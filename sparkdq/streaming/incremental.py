@@ -8,21 +8,23 @@ keyed by batch id), and derives the *affected* dates: every recorded date
 plus the seven days after it whose trailing mean it feeds, but none after
 the newest recorded date.
 
-Results for a date also depend on table-wide values (the newest
-transaction date for freshness, the set of all transaction ids for the
-alert link), so each batch re-evaluates every affected date against the
-tables as they stand and replaces those partitions of the results table.
-Late rows and replayed files therefore cannot leave a stale row behind,
-and a batch that is run again after a failure rewrites the same rows. The
-final state, once all files have arrived, is the daily suite of every
-affected date on the complete tables. A total outage lands no file and
-triggers nothing, so the stream does not replace the daily job.
+A batch evaluates the checks that look at a date's own rows for the dates it
+affects, and for those that come into range as the newest date moves on.
+Checks of whole tables (the newest transaction date, the transactions that
+alerts point at) can change on any date, so they are evaluated again for all
+affected dates so far, which costs one pass over those columns; the other
+rows of those dates are kept. Late rows and replayed files therefore leave no
+stale row behind, and a batch that is run again after a failure rewrites the
+same rows. The final state, once all files have arrived, is the daily suite
+of every affected date on the complete tables. A total outage lands no file
+and triggers nothing, so the stream does not replace the daily job.
 """
 
 from __future__ import annotations
 
+import datetime as _dt
 import os
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,8 +33,8 @@ from pyspark.sql.types import StructField, StructType
 from sparkdq.functions import day_of
 from sparkdq.operators.base import Check
 from sparkdq.plans.aml import aml_suite
-from sparkdq.plans.engine import write_isolated
-from sparkdq.plans.sink import write_results
+from sparkdq.plans.engine import isolated
+from sparkdq.plans.sink import read_results, write_results
 from sparkdq.session import use_utc
 from sparkdq.sources import REQUIRED, TABLES, load
 
@@ -56,13 +58,11 @@ def landing_stream(spark: SparkSession, table: str, path: str) -> DataFrame:
     return reader.parquet(path)
 
 
-def affected_dates(seen: DataFrame, newest, lookahead: int = LOOKAHEAD_DAYS) -> DataFrame:
-    """``run_date`` for every seen date and the ``lookahead`` days after it, none after ``newest``."""
-    return seen.select(
-        F.explode(
-            F.sequence(F.col("dt"), F.least(F.date_add(F.col("dt"), lookahead), F.lit(newest)))
-        ).alias("run_date")
-    ).distinct()
+def affected_dates(seen: Iterable[_dt.date], newest: _dt.date, lookahead: int = LOOKAHEAD_DAYS) -> set[_dt.date]:
+    """Every seen date and the ``lookahead`` days after it, none after ``newest``."""
+    return {
+        d + _dt.timedelta(days=i) for d in seen for i in range(min(lookahead, (newest - d).days) + 1)
+    }
 
 
 class SuiteBatch:
@@ -107,19 +107,35 @@ class SuiteBatch:
             .partitionBy("batch_id")
             .parquet(seen_path)
         )
-        seen = spark.read.schema("dt date, batch_id long").parquet(seen_path).select("dt").distinct()
-        bounds = seen.agg(F.min("dt").alias("lo"), F.max("dt").alias("hi")).first()
-        if bounds is None or bounds["lo"] is None:
+        # at most one row per calendar date and batch
+        seen = spark.read.schema("dt date, batch_id long").parquet(seen_path).distinct().collect()
+        if not seen:
             return
-        affected = affected_dates(seen, bounds["hi"])
-        write_isolated(
-            spark,
-            self.tables(),
-            self.checks,
-            bounds["lo"],
-            bounds["hi"],
-            lambda rows: write_results(rows.join(affected, "run_date", "left_semi"), self.target, mode="replace_day"),
-        )
+        newest = max(r["dt"] for r in seen)
+        earlier = {r["dt"] for r in seen if r["batch_id"] < batch_id}
+        due = affected_dates({r["dt"] for r in seen}, newest)
+        done = affected_dates(earlier, max(earlier)) if earlier else set()
+        changed = affected_dates({r["dt"] for r in seen if r["batch_id"] == batch_id}, newest) | (due - done)
+        self.record(due, changed)
+
+    def record(self, due: set[_dt.date], changed: set[_dt.date]) -> None:
+        """Replace the results of the dates ``due``; rows local to a date only where it ``changed``."""
+        spark, tables = self.spark, self.tables()
+        local = [c for c in self.checks if c.local_to_date(self.sources)]
+        wide = [c for c in self.checks if not c.local_to_date(self.sources)]
+
+        def write(evaluate) -> None:
+            rows = evaluate(spark, tables, wide, min(due), only=due)
+            if changed:
+                rows = rows.unionByName(evaluate(spark, tables, local, min(due), only=changed))
+            if due - changed:
+                kept = read_results(spark, self.target).where(
+                    F.col("run_date").isin(due - changed) & F.col("check_name").isin([c.name for c in local])
+                )
+                rows = rows.unionByName(kept)
+            write_results(rows, self.target)
+
+        isolated(write)
 
 
 def run_incremental(

@@ -76,13 +76,12 @@ def test_check_failing_at_run_time_is_recorded_not_fatal(spark, tmp_path):
     from sparkdq.plans.custom import sql_check
     from sparkdq.plans.runs import record_range
 
-    # analyses fine, fails only when it runs: assert_true raises on every row
+    # analyses fine, fails only when it runs
     boom = sql_check(
         "custom__fails_when_run",
         FAIL,
         "m",
-        "SELECT assert_true(COUNT(*) < 0) IS NULL AS check_pass, CAST(COUNT(*) AS DOUBLE) AS metric_value, "
-        "'x' AS details FROM {txns}",
+        "SELECT true AS check_pass, 1 / (COUNT(*) - COUNT(*)) AS metric_value, 'x' AS details FROM txns",
     )
     suite = aml_suite() + [boom]
     target = str(tmp_path / "results")
@@ -93,3 +92,47 @@ def test_check_failing_at_run_time_is_recorded_not_fatal(spark, tmp_path):
     assert recorded["custom__fails_when_run"]["details"].startswith("error: ")
     assert recorded["general__rowcount_today_transactions"]["check_pass"] is True
     assert verdict["gate_pass"] is False and "custom__fails_when_run" in verdict["blocking_checks"]
+
+
+def test_a_built_in_check_failing_at_run_time_is_recorded(spark, tmp_path):
+    """A text that is no number fails only while the amounts are read."""
+    from pyspark.sql import functions as F
+
+    from sparkdq.plans.engine import isolated
+    from sparkdq.sources import load_all
+
+    t = dict(tables(spark))
+    t["txns"] = t["txns"].withColumn("amount", F.lit("much"))
+    target = str(tmp_path / "results")
+    isolated(lambda evaluate: write_results(evaluate(spark, load_all(spark, t), aml_suite(), RUN), target))
+    recorded = {r["check_name"]: r for r in read_results(spark, target).collect()}
+    assert recorded["aml__transaction_amount_currency_hard_rules"]["check_pass"] is None
+    assert recorded["general__rowcount_today_transactions"]["check_pass"] is True
+
+
+def test_daily_run_with_stored_names_own_check_and_named_table(spark, tmp_path):
+    from sparkdq import jobs
+    from sparkdq.plans.custom import sql_check
+
+    t = dict(tables(spark))
+    t.pop("txns").createOrReplaceTempView("transactions")
+    t["txns"] = "catalog:transactions"
+    own = sql_check(
+        "own__accounts", FAIL, "m",
+        "SELECT COUNT(*) > 99 AS check_pass, COUNT(*) AS metric_value, 'few' AS details FROM accounts;",
+    )
+    spark.sql(
+        f"CREATE TABLE dq_results ({RESULTS_SCHEMA}) USING parquet PARTITIONED BY (run_date) "
+        f"LOCATION '{tmp_path}/named'"
+    )
+    try:
+        for d in (RUN, RUN - dt.timedelta(days=1), RUN):
+            got = jobs.recorded_daily_run(spark, t, "catalog:dq_results", d, [own], on_block="return").collect()
+        assert len(got) == 17 and {r["run_date"] for r in got} == {RUN}
+        assert {r["check_name"]: r["metric_value"] for r in got}["own__accounts"] == 5
+        assert spark.table("dq_results").select("run_date").distinct().count() == 2
+        with pytest.raises(GateFailed, match="own__accounts"):
+            jobs.recorded_daily_run(spark, t, "catalog:dq_results", RUN, [own])
+    finally:
+        spark.sql("DROP TABLE dq_results")
+        spark.catalog.dropTempView("transactions")

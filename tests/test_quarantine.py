@@ -6,6 +6,7 @@ import pytest
 
 from sparkdq import jobs
 from sparkdq.plans.gate import GateFailed
+from sparkdq.plans.sink import read_results
 
 
 def source(spark, amount):
@@ -38,6 +39,15 @@ def test_a_clean_rerun_empties_the_date(spark, tmp_path):
     assert run(5).count() == 0
 
 
-def test_a_blocked_date_can_stop_the_caller(spark):
+def test_a_blocked_date_is_recorded_and_stops_the_caller(spark, tmp_path):
     with pytest.raises(GateFailed):
-        jobs.gatekeeper(spark, source(spark, -5), "2025-02-03", on_block="raise")
+        jobs.gatekeeper(spark, source(spark, -5), "2025-02-03")
+    target = f"{tmp_path}/results"
+    with pytest.raises(GateFailed):
+        jobs.daily_dq_run(spark, source(spark, -5), "2025-02-03", target)
+    assert read_results(spark, target).count() >= 14
+
+
+def test_a_run_date_is_required(spark):
+    with pytest.raises(ValueError, match="run_date"):
+        jobs.gatekeeper(spark, source(spark, 5))

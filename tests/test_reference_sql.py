@@ -81,12 +81,13 @@ def sort_key(row):
 
 def run_spark(spark, name, folder):
     fn = getattr(jobs, name.split("__", 1)[1] if "__" in name else name)
+    gated = {"on_block": "return"} if name in ("gatekeeper", "daily_dq_run", "dq_backfill_range") else {}
     if name in BY_DATE or name in SINGLE:
-        return fn(spark, folder, run_date=RUN)
+        return fn(spark, folder, run_date=RUN, **gated)
     if name in RANGED:
-        return fn(spark, folder, start=START, end=END)
+        return fn(spark, folder, start=START, end=END, **gated)
     if name.startswith("results_sink"):
-        return fn(spark, folder, first=RUN, second=SECOND)
+        return fn(spark, folder, dates=(RUN, SECOND, RUN))
     return fn(spark, folder)
 
 

@@ -6,13 +6,14 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import RUN, tables
+from helpers import RUN, TXN_SCHEMA, tables, ts
 from sparkdq import jobs
+from sparkdq.plans.aml import aml_suite
 from sparkdq.plans.custom import sql_check
 from sparkdq.plans.engine import evaluate
 from sparkdq.plans.runs import daily_run
 from sparkdq.sources import SchemaError, load, validate
-from sparkdq.streaming.incremental import run_incremental
+from sparkdq.streaming.incremental import affected_dates, run_incremental
 from sparkdq.plans.sink import read_results
 
 
@@ -66,22 +67,33 @@ def test_approx_p99_within_rank_error(spark, data_dir):
     assert window[0] <= got <= window[-1]
 
 
-def test_stream_matches_daily_suite(spark, data_dir, tmp_path):
-    """Files landing in two batches give the same rows as the batch suite on the affected dates."""
-    folder = str(data_dir / "sf0.001")
-    land_t, land_a = tmp_path / "land_txns", tmp_path / "land_alerts"
-    txns = spark.read.parquet(f"{folder}/txns.parquet")
-    alerts = spark.read.parquet(f"{folder}/alerts.parquet")
-    cut = dt.datetime(2025, 3, 10)
-    txns.where(F.col("transaction_ts") < cut).write.mode("append").parquet(str(land_t))
-    alerts.where(F.col("alert_ts") < cut).write.mode("append").parquet(str(land_a))
-    target, ckpt = str(tmp_path / "results"), str(tmp_path / "ckpt")
-    run_incremental(spark, str(land_t), str(land_a), folder, target, ckpt).awaitTermination()
-    first = read_results(spark, target).count()
-    assert first > 0
-    txns.where((F.col("transaction_ts") >= cut) | F.col("transaction_ts").isNull()).write.mode("append").parquet(str(land_t))
-    alerts.where((F.col("alert_ts") >= cut) | F.col("alert_ts").isNull()).write.mode("append").parquet(str(land_a))
-    run_incremental(spark, str(land_t), str(land_a), folder, target, ckpt).awaitTermination()
-    got = read_results(spark, target).where(F.col("run_date") == F.lit(RUN)).collect()
-    want = jobs.suite_results(spark, folder, run_date=RUN).collect()
-    assert sorted(tuple(r) for r in got) == sorted(tuple(r) for r in want)
+def test_stream_equals_the_daily_suite_on_every_affected_date(spark, tmp_path):
+    """Rows land in three runs of the stream; the last brings a late row and one with a broken clock."""
+    static = tables(spark)
+    folder = tmp_path / "tables"
+    for name in ("accounts", "customers", "cases", "sanctions_list"):
+        static[name].write.parquet(f"{folder}/{name}.parquet")
+    txns, alerts, target = (str(tmp_path / n) for n in ("txns", "alerts", "results"))
+    late, broken = dt.date(2025, 2, 1), dt.date(9999, 12, 31)
+
+    def land(transactions, fired) -> None:
+        transactions.write.mode("append").parquet(txns)
+        fired.write.mode("append").parquet(alerts)
+        run_incremental(spark, txns, alerts, str(folder), target, str(tmp_path / "state")).awaitTermination()
+
+    before = F.to_date("transaction_ts") < RUN
+    no_alerts = static["alerts"].limit(0)
+    land(static["txns"].where(before), static["alerts"])
+    land(static["txns"].where(~before | F.col("transaction_ts").isNull()), no_alerts)
+    # made up for the test: it also gives the alert on 424242 its transaction
+    odd = [(424242, 100, 1, None, "USD", ts(late)), (5, 100, 1, None, "USD", ts(broken))]
+    land(spark.createDataFrame(odd, TXN_SCHEMA), no_alerts)
+
+    whole = {**static, "txns": spark.read.parquet(txns), "alerts": spark.read.parquet(alerts)}
+    seen = [late, broken, *(RUN - dt.timedelta(days=i) for i in range(8))]
+    due = affected_dates(seen, broken)
+    assert len(due) == 8 + 1 + 8 + 7
+    want = evaluate(spark, whole, aml_suite(), late, only=due).collect()
+    got = read_results(spark, target).collect()
+    order = lambda rows: sorted((tuple(r) for r in rows), key=lambda r: r[:2])
+    assert order(got) == order(want)

@@ -4,9 +4,13 @@ import datetime as dt
 
 import pytest
 
-from helpers import RUN, tables
+from pyspark.sql import functions as F
+
+from helpers import RUN, TXN_SCHEMA, day, tables, ts
+from sparkdq import jobs
 from sparkdq.plans.aml import aml_suite, check_named
 from sparkdq.plans.engine import evaluate
+from sparkdq.sources import load_all
 
 # check -> (check_pass, metric_value) for RUN over helpers.tables
 EXPECTED = {
@@ -80,7 +84,7 @@ def test_severity_labels(results):
 def test_check_alone_equals_combined(spark, results):
     t = tables(spark)
     for name in ("general__unique_transaction_id", "aml__transaction_amount_currency_hard_rules"):
-        alone = evaluate(spark, t, [check_named(name)], RUN, combine=False).first()
+        alone = evaluate(spark, t, [check_named(name)], RUN).first()
         assert alone["metric_value"] == results[name]["metric_value"]
         assert alone["details"] == results[name]["details"]
 
@@ -126,3 +130,57 @@ def test_broken_check_reports_error_and_others_run(spark):
     assert rows["broken"]["check_pass"] is None
     assert rows["broken"]["details"].startswith("error:")
     assert rows["general__unique_transaction_id"]["metric_value"] == 2
+
+
+def test_checks_of_one_day_share_a_scan(spark):
+    """Row count, key fields and hard rules read the day's transactions once between them."""
+    names = (
+        "general__rowcount_today_transactions",
+        "general__not_null_transactions_keys",
+        "aml__transaction_amount_currency_hard_rules",
+    )
+    t = dict(tables(spark))
+    plan = evaluate(spark, t, [check_named(n) for n in names], RUN)._jdf.queryExecution().optimizedPlan()
+    assert plan.toString().count("[transaction_id#") == 1
+
+
+def volume(spark, counts):
+    """The volume check for RUN, with so many transactions on each day given by its offset."""
+    t = dict(tables(spark))
+    rows = [(1, 1, 1, None, None, ts(day(offset))) for offset, n in counts.items() for _ in range(n)]
+    t["txns"] = spark.createDataFrame(rows, TXN_SCHEMA)
+    return evaluate(spark, t, [check_named("general__rowcount_anomaly_7d")], RUN).first()
+
+
+def test_volume_thirty_percent_off_still_passes(spark):
+    assert volume(spark, {-2: 10, 0: 13})["check_pass"] is True
+    assert volume(spark, {-2: 10, 0: 14})["check_pass"] is False
+
+
+def test_volume_mean_leaves_out_empty_and_older_days(spark):
+    row = volume(spark, {-8: 900, -7: 2, -6: 8, -5: 8, -4: 8, -3: 8, -2: 8, -1: 8, 0: 5})
+    assert row["metric_value"] == pytest.approx(abs(5 - 50 / 7) / (50 / 7))
+    assert volume(spark, {-8: 900, 0: 5})["metric_value"] == 0
+    assert volume(spark, {-1: 5}) is None
+
+
+def test_a_tiny_amount_is_no_violation(spark):
+    """Amounts stored as doubles are judged as stored, not rounded to cents."""
+    t = dict(tables(spark))
+    t["txns"] = t["txns"].withColumn("amount", F.lit(0.004))
+    checks = [check_named("aml__transaction_amount_currency_hard_rules")]
+    row = evaluate(spark, load_all(spark, t), checks, RUN).first()
+    assert "non_positive_amt_cnt=0" in row["details"]
+
+
+def test_a_missing_column_or_table_fails_only_its_checks(spark):
+    t = dict(tables(spark))
+    t["cases"] = t["cases"].drop("closing_reason")
+    del t["customers"]
+    rows = {r["check_name"]: r for r in jobs.suite_results(spark, t, RUN).collect()}
+    broken = {n for n, r in rows.items() if r["check_pass"] is None}
+    assert broken == {
+        "aml__case_closed_must_have_reason", "general__fk_accounts_to_customers", "aml__kyc_missing_rate",
+    }
+    assert "closing_reason" in rows["aml__case_closed_must_have_reason"]["details"]
+    assert len(rows) == 16
