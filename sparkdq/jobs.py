@@ -22,12 +22,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkdq.functions import as_date
-from sparkdq.operators import consistency, listings, profiles
+from sparkdq.operators import consistency, listings, profiles, tracing
 from sparkdq.operators.base import Check, Context
 from sparkdq.plans.aml import aml_suite, check_named
 from sparkdq.plans.custom import alerts_missing_ts_check
 from sparkdq.plans.engine import evaluate
 from sparkdq.plans.gate import gate, settle
+from sparkdq.plans.incidents import incidents
 from sparkdq.plans.runs import daily_run, record_range
 from sparkdq.plans.sink import read_results, write_results
 from sparkdq.session import fresh_path, use_utc
@@ -213,6 +214,15 @@ def suite_history(spark, source, start=None, end=None) -> DataFrame:
     return evaluate(spark, _tables(spark, source), aml_suite(), s, e)
 
 
+def check_incidents(spark, source, start=None, end=None, results: DataFrame | None = None) -> DataFrame:
+    """Since when, how long and how badly each check has been failing, over a range of dates.
+
+    Reads recorded ``results`` when given, else evaluates the suite over the range.
+    """
+    s, e = _range(spark, start, end)
+    return incidents(results if results is not None else suite_history(spark, source, s, e), aml_suite(), s, e)
+
+
 def suite_incremental(spark, source, target: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """Stream the transaction and alert files of ``source`` through the suite; return the results table."""
     use_utc(spark)
@@ -272,6 +282,32 @@ def transaction_violation_rows(spark, source, run_date=None, target: str | None
     return spark.read.schema(rows.schema).parquet(day)
 
 
+def trusted_transactions(spark, source, target: str | None = None) -> DataFrame:
+    """Publish the transactions without any reason to distrust them; quarantine the others.
+
+    Writes two new tables under ``target``: ``trusted``, in which exact copies are one row with
+    their number in ``row_cnt``, and ``quarantine``, with the reasons of each row. Raises when the
+    two do not add up to the input. Returns the trusted rows.
+    """
+    tables = _tables(spark, source, columns="full")
+    target = target or fresh_path(spark, "transactions")
+    judged = listings.judged_transactions(tables["txns"], tables["accounts"])
+    columns = listings.TXN_COLUMNS
+    judged.where(F.size("reasons") > 0).select(*columns, "reasons").write.parquet(f"{target}/quarantine")
+    good = judged.where(F.size("reasons") == 0)
+    single = good.where("not repeated").select(*columns, F.lit(1).cast("bigint").alias("row_cnt"))
+    copies = good.where("repeated").groupBy(*columns).agg(F.count(F.lit(1)).alias("row_cnt"))
+    single.unionByName(copies).write.parquet(f"{target}/trusted")
+
+    trusted = spark.read.parquet(f"{target}/trusted")
+    kept = trusted.agg(F.coalesce(F.sum("row_cnt"), F.lit(0))).first()[0]
+    rejected = spark.read.parquet(f"{target}/quarantine").count()
+    total = tables["txns"].count()
+    if kept + rejected != total:
+        raise RuntimeError(f"{total} transactions read, but {kept} trusted and {rejected} quarantined")
+    return trusted.select(*columns)
+
+
 def duplicate_transaction_ids(spark, source, run_date=None):
     """Transaction ids repeated within the run date."""
     tables = _tables(spark, source, columns="full")
@@ -311,6 +347,17 @@ def sanctions_incomplete_entries(spark, source):
     return listings.sanctions_incomplete_entries(_tables(spark, source, columns="full")["sanctions_list"])
 
 
+def alert_subject_trace(spark, source):
+    """Every alert followed to its customers, with the link that is broken if none is reached."""
+    t = _tables(spark, source, columns="full")
+    return tracing.alert_subjects(t["alerts"], t["txns"], t["accounts"], t["customers"])
+
+
+def sanctions_load_changes(spark, source):
+    """What each sanctions load added, lost and changed against the one before, per list."""
+    return tracing.sanctions_load_changes(_tables(spark, source, columns="full")["sanctions_list"])
+
+
 # ---------------------------------------------------------------- profiles
 
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkdq.functions import as_date, day_of, is_blank
@@ -84,22 +84,54 @@ def transaction_violation_rows(txns: DataFrame, accounts: DataFrame, run_date) -
     )
     flagged = _matching_key(day, "transaction_id", dup_ids, "__dup")
     flagged = _matching_key(flagged, "account_id", orphan_keys, "__orphan")
-    rules = [
-        ("null_transaction_id", F.col("transaction_id").isNull()),
-        ("null_account_id", F.col("account_id").isNull()),
-        ("null_customer_id", F.col("customer_id").isNull()),
-        ("null_amount", F.col("amount").isNull()),
-        ("blank_currency", is_blank("currency")),
-        ("non_positive_amount", F.coalesce(F.col("amount") <= 0, F.lit(False))),
-        ("duplicate_transaction_id", F.col("__dup")),
-        ("orphan_account", F.col("account_id").isNull() | F.col("__orphan")),
-    ]
-    broken = F.filter(
-        F.array(*[F.when(pred, F.lit(name)) for name, pred in rules]), lambda x: x.isNotNull()
+    broken = _broken_rules(
+        duplicate_transaction_id=F.col("__dup"),
+        orphan_account=F.col("account_id").isNull() | F.col("__orphan"),
     )
     return flagged.select(*TXN_COLUMNS, F.explode(broken).alias("rule"))
 
 
+def _broken_rules(**more: Column) -> Column:
+    """Names of the blocking row rules that a transaction breaks, and of those of ``more`` that hold."""
+    rules = {
+        "null_transaction_id": F.col("transaction_id").isNull(),
+        "null_account_id": F.col("account_id").isNull(),
+        "null_customer_id": F.col("customer_id").isNull(),
+        "null_amount": F.col("amount").isNull(),
+        "blank_currency": is_blank("currency"),
+        "non_positive_amount": F.coalesce(F.col("amount") <= 0, F.lit(False)),
+        **more,
+    }
+    return F.array_compact(F.array(*[F.when(holds, F.lit(name)) for name, holds in rules.items()]))
+
+
+def judged_transactions(txns: DataFrame, accounts: DataFrame) -> DataFrame:
+    """All transactions with ``reasons`` not to trust them, and ``repeated``: others share id and date.
+
+    A reason is a broken blocking row rule, a missing time, an unknown account, or
+    ``conflicting_rows``: another row has the same id on the same date but differs in some column.
+    Only rows that share id and date are compared, so the others are never shuffled whole.
+    """
+    day = day_of("transaction_ts")
+    slot = F.when(F.col("transaction_id").isNotNull() & day.isNotNull(), F.struct("transaction_id", day.alias("day")))
+    rows = txns.select(*TXN_COLUMNS, slot.alias("slot"))
+
+    def shared(of: DataFrame) -> DataFrame:
+        return of.where("slot is not null").groupBy("slot").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+
+    rows = _matching_key(rows, "slot", shared(rows), "repeated")
+    versions = rows.where("repeated").select(*TXN_COLUMNS, "slot").distinct()
+    rows = _matching_key(rows, "slot", shared(versions), "differs")
+    unknown = orphan_key_counts(txns, "account_id", accounts, "account_id", "ignore")
+    rows = _matching_key(rows, "account_id", unknown, "unknown_account")
+    reasons = _broken_rules(
+        null_transaction_ts=F.col("transaction_ts").isNull(),
+        conflicting_rows=F.col("differs"),
+        orphan_account=F.col("unknown_account"),
+    )
+    return rows.select(*TXN_COLUMNS, "repeated", reasons.alias("reasons"))
+
+
 def duplicate_transaction_ids(txns: DataFrame, run_date) -> DataFrame:
     """Ids held by two or more day-scope rows, with row and distinct-row counts and time span."""
     day = _day(txns.select(*TXN_COLUMNS), "transaction_ts", run_date)

@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkdq.functions import as_date
@@ -29,6 +29,13 @@ class GateFailed(RuntimeError):
         super().__init__(f"data-quality gate blocked {len(blocked)} run date(s): {text}")
 
 
+def expected_results(spark: SparkSession, checks: Sequence[Check], start: _dt.date, end: _dt.date) -> DataFrame:
+    """``run_date, check_name, severity`` for every check on every date of ``start..end``."""
+    named = [F.struct(F.lit(c.name).alias("check_name"), F.lit(c.severity).alias("severity")) for c in checks]
+    dates = F.explode(F.sequence(F.lit(start), F.lit(end))).alias("run_date")
+    return spark.range(1).select(dates).select("run_date", F.inline(F.array(*named)))
+
+
 def gate(
     results: DataFrame,
     checks: Sequence[Check],
@@ -43,14 +50,7 @@ def gate(
     start = as_date(start)
     end = as_date(end) if end is not None else start
     spark = results.sparkSession
-    expected = F.array(
-        *[F.struct(F.lit(c.name).alias("check_name"), F.lit(c.severity).alias("severity")) for c in checks]
-    )
-    # run dates x expected checks, built by explode rather than a join
-    frame = spark.range(1).select(
-        F.explode(F.sequence(F.lit(start), F.lit(end))).alias("run_date"), expected.alias("e")
-    ).select("run_date", F.inline("e"))
-
+    frame = expected_results(spark, checks, start, end)
     rank = (
         F.when(F.col("check_pass") == F.lit(False), 0)
         .when(F.col("check_pass").isNull(), 1)

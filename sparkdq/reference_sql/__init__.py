@@ -112,6 +112,28 @@ FROM g
 """
 
 
+def incidents_sql(start, end) -> str:
+    """Bad dates, each joined to the last good date before it, which names its incident."""
+    expected = ", ".join(f"('{n}', '{s}')" for n, s, *_ in SUITE)
+    return f"""
+WITH results AS MATERIALIZED ({history_sql(start, end)}),
+days AS (
+  SELECT CAST(d AS DATE) AS run_date, e.check_name, e.severity, r.check_pass, r.metric_value
+  FROM generate_series(DATE '{start}', DATE '{end}', INTERVAL 1 DAY) g(d)
+  CROSS JOIN (VALUES {expected}) e(check_name, severity)
+  LEFT JOIN results r ON r.run_date = CAST(d AS DATE) AND r.check_name = e.check_name
+),
+marked AS (
+  SELECT *, MAX(CASE WHEN check_pass THEN run_date END) OVER (PARTITION BY check_name ORDER BY run_date) AS last_good
+  FROM days
+)
+SELECT check_name, severity, MIN(run_date) AS first_date, MAX(run_date) AS last_date, COUNT(*) AS day_cnt,
+       COUNT(*) FILTER (WHERE NOT check_pass) AS failed_cnt, MAX(metric_value) AS peak_value,
+       MAX(run_date) = DATE '{end}' AS ongoing
+FROM marked WHERE check_pass IS NOT TRUE GROUP BY check_name, severity, last_good
+"""
+
+
 def links_sql() -> str:
     from sparkdq.operators.profiles import LINKS
 
@@ -157,6 +179,8 @@ def query_sql(name: str, run_date, start=None, end=None, second=None) -> str:
         return suite_sql(run_date)
     if name in ("gatekeeper", "daily_dq_run"):
         return gate_sql(suite_sql(run_date), run_date, run_date)
+    if name == "check_incidents":
+        return incidents_sql(start, end)
     if name == "suite_history":
         return history_sql(start, end)
     if name == "dq_backfill_range":

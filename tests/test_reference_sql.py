@@ -59,8 +59,11 @@ WHOLE = [
     "clock_skew_transactions",
     "landing_batch_profile",
     "large_wire_daily_profile",
+    "alert_subject_trace",
+    "sanctions_load_changes",
+    "trusted_transactions",
 ]
-RANGED = ["suite_history", "dq_backfill_range", "volume_anomaly_series"]
+RANGED = ["suite_history", "dq_backfill_range", "volume_anomaly_series", "check_incidents"]
 
 
 def norm(v):
