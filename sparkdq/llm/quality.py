@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StructField, StructType
 
 from . import words
-from .frames import bounded_sample
 
 BUCKETS = 1 << 14
 #: Texts of fewer words, or with more than half of their words in repeated windows, fail.
@@ -44,16 +43,16 @@ def _hashes(found: words.Words) -> np.ndarray:
 
 
 def learn_ratio(
-    docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text", most: int = 20000
+    docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 ) -> np.ndarray:
     """The logarithm of trusted against raw probability for every bucket.
 
-    All of ``docs`` are counted as raw texts. ``trusted`` has the ids of trusted documents; about
-    ``most`` of them are counted as the target, so their ids are few enough to broadcast.
+    All of ``docs`` are counted as raw texts, and all whose ids ``trusted`` has as the target.
     """
-    target = bounded_sample(trusted.select(F.col(id_col).alias("target_id")), "target_id", most).distinct()
+    target = trusted.select(F.col(id_col).alias("target_id")).distinct()
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    rows = rows.join(F.broadcast(target), F.col("id") == F.col("target_id"), "left")
+    # Tables of ids are hashed in each task, so the texts are neither sorted nor held.
+    rows = rows.join(target.hint("shuffle_hash"), F.col("id") == F.col("target_id"), "left")
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((2, BUCKETS), dtype=np.int64)

@@ -2,6 +2,8 @@ import re
 from collections import Counter
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 from sparkdq.llm.quality import BUCKETS, judge_quality, learn_ratio
 
@@ -47,3 +49,12 @@ def test_texts_unlike_trusted_ones_are_dropped(spark):
     kept = {r.doc_id: r.kept for r in judge_quality(docs, ratio).collect()}
     assert kept == {k: k % 5 != 0 for k in range(400)}
     assert not learn_ratio(docs.limit(0), trusted.limit(0)).any()
+
+
+def test_every_trusted_text_counts(spark):
+    size = 25000
+    docs = spark.range(size + 1).select(F.col("id").alias("doc_id"), F.when(F.col("id") < size, "a").otherwise("b").alias("text"))
+    ratio = np.sort(learn_ratio(docs, docs.where(F.col("doc_id") < size).select("doc_id")))
+    # Only "b" is rarer among trusted texts; for "a" and unseen words just the totals differ.
+    assert ratio[1:] == pytest.approx(np.log((size + 1 + BUCKETS) / (size + BUCKETS)), abs=1e-12)
+    assert ratio[0] < -0.6
