@@ -10,10 +10,11 @@ the newest recorded date.
 
 A batch evaluates the checks that look at a date's own rows for the dates it
 affects, and for those that come into range as the newest date moves on.
-Checks of whole tables (the newest transaction date, the transactions that
-alerts point at) can change on any date, so they are evaluated again for all
-affected dates so far, which costs one pass over those columns; the other
-rows of those dates are kept. Late rows and replayed files therefore leave no
+Checks that also read other rows (the newest transaction date, the
+transactions that alerts point at, the accounts that transactions book to) can
+change on any date, as the other four tables may change between batches too. So
+they are evaluated again for all affected dates so far, which costs one pass over
+those columns; the other rows of those dates are kept. Late rows and replayed files therefore leave no
 stale row behind, and a batch that is run again after a failure rewrites the
 same rows. The final state, once all files have arrived, is the daily suite
 of every affected date on the complete tables. A total outage lands no file
@@ -121,8 +122,9 @@ class SuiteBatch:
     def record(self, due: set[_dt.date], changed: set[_dt.date]) -> None:
         """Replace the results of the dates ``due``; rows local to a date only where it ``changed``."""
         spark, tables = self.spark, self.tables()
-        local = [c for c in self.checks if c.local_to_date(self.sources)]
-        wide = [c for c in self.checks if not c.local_to_date(self.sources)]
+        # Any table may have changed since the last batch, not only those that are streamed.
+        local = [c for c in self.checks if c.local_to_date(TABLES)]
+        wide = [c for c in self.checks if not c.local_to_date(TABLES)]
 
         def write(evaluate) -> None:
             rows = evaluate(spark, tables, wide, min(due), only=due)

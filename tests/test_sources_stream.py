@@ -68,11 +68,16 @@ def test_approx_p99_within_rank_error(spark, data_dir):
 
 
 def test_stream_equals_the_daily_suite_on_every_affected_date(spark, tmp_path):
-    """Rows land in three runs of the stream; the last brings a late row and one with a broken clock."""
+    """Rows land in three runs of the stream; the last brings a late row and one with a broken clock.
+
+    Before the last run an account arrives that transactions of earlier dates book to.
+    """
     static = tables(spark)
     folder = tmp_path / "tables"
+    late_account = F.col("account_id") == 100
     for name in ("accounts", "customers", "cases", "sanctions_list"):
-        static[name].write.parquet(f"{folder}/{name}.parquet")
+        rows = static[name].where(~late_account) if name == "accounts" else static[name]
+        rows.write.parquet(f"{folder}/{name}.parquet")
     txns, alerts, target = (str(tmp_path / n) for n in ("txns", "alerts", "results"))
     late, broken = dt.date(2025, 2, 1), dt.date(9999, 12, 31)
 
@@ -85,6 +90,7 @@ def test_stream_equals_the_daily_suite_on_every_affected_date(spark, tmp_path):
     no_alerts = static["alerts"].limit(0)
     land(static["txns"].where(before), static["alerts"])
     land(static["txns"].where(~before | F.col("transaction_ts").isNull()), no_alerts)
+    static["accounts"].where(late_account).write.mode("append").parquet(f"{folder}/accounts.parquet")
     # made up for the test: it also gives the alert on 424242 its transaction
     odd = [(424242, 100, 1, None, "USD", ts(late)), (5, 100, 1, None, "USD", ts(broken))]
     land(spark.createDataFrame(odd, TXN_SCHEMA), no_alerts)
