@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkdq.llm.language import UNKNOWN, language_of, learn_languages
+from sparkdq.llm.language import UNKNOWN, has_letter, language_of, learn_languages
 from sparkdq.llm.packing import pack_documents
 from sparkdq.llm.passages import remove_repeated_passages
 from sparkdq.llm.simhash import keep_first
@@ -22,9 +22,12 @@ from sparkdq.session import fresh_path
 
 
 def with_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents written in some language; texts that are null or have no letter go."""
-    language = language_of(learn_languages(docs))
-    return docs.where(language("text") != UNKNOWN)
+    """Documents written in some language; texts that are null or have no letter go.
+
+    Without any ``lang`` to learn from, every text with a letter counts as written in a language.
+    """
+    model = learn_languages(docs)
+    return docs.where(language_of(model)("text") != UNKNOWN if model.languages else has_letter("text"))
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from . import words
@@ -169,13 +169,28 @@ def language_of(model: LanguageModel):
     return language
 
 
-def _identified(rows: pa.RecordBatch, model: LanguageModel) -> pa.RecordBatch:
-    found = words.find_words(rows["text"])
+def has_letter(text_col: str) -> Column:
+    """Whether a text has a letter of any script; false for null."""
+
+    @F.arrow_udf("boolean")
+    def lettered(text: pa.Array) -> pa.Array:
+        parts = [_lettered(words.find_words(text[a:b]), text[a:b]) for a, b in words.runs(text)]
+        return pa.array(np.concatenate([np.zeros(0, dtype=bool), *parts]))
+
+    return lettered(text_col)
+
+
+def _lettered(found: words.Words, texts: pa.Array) -> np.ndarray:
     letters = np.append(0, np.cumsum(IS_ASCII_LETTER[found.data]))[found.texts]
     known = np.diff(letters) > 0
     for k in np.flatnonzero(~known):
-        known[k] = LETTER.search(rows["text"][k].as_py() or "") is not None
-    known &= bool(model.languages)
+        known[k] = LETTER.search(texts[k].as_py() or "") is not None
+    return known
+
+
+def _identified(rows: pa.RecordBatch, model: LanguageModel) -> pa.RecordBatch:
+    found = words.find_words(rows["text"])
+    known = _lettered(found, rows["text"]) & bool(model.languages)
     labels = model.label(found)
     row = words.text_of(found.first)
     width = max(len(model.languages), 1)

@@ -30,3 +30,9 @@ def test_stages_keep_clean_documents_and_drop_the_others(spark, tmp_path):
     assert last[85] == f"{text(85)}\n{text('tail')}" and last[84] == f"{text(84)} {shared}"
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert {r.doc_id for r in result.collect()} == set(last)
+
+
+def test_documents_without_language_labels_stay(spark):
+    rows = [(1, "some text", None), (2, None, None), (3, "12 %", None), (4, "", None), (5, "3 я", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.with_language(spark, docs, "unused").collect()} == {1, 5}
