@@ -17,10 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from . import words
-from .frames import bounded_sample
 
 UNKNOWN = "und"
 BUCKETS = 1 << 16
+#: Rows that a language may give to learn from, however many languages there are.
+LEAST = 100
 #: What a change of language must gain, as a logarithm.
 SWITCH = 12.0
 #: What a script that a language doesn't use costs a word.
@@ -80,11 +81,12 @@ class LanguageModel:
         active = np.searchsorted(-sizes[order], -np.arange(sizes.max(initial=0)), side="left")
         begins = found.first[:-1][order]
         total = np.zeros((len(order), scores.shape[1]), dtype=np.float32)
-        came = np.empty(scores.shape, dtype=np.uint8)  # the label before, for each label
-        stay = np.arange(scores.shape[1], dtype=np.uint8)
+        kind = np.min_scalar_type(scores.shape[1])
+        came = np.empty(scores.shape, dtype=kind)  # the label before, for each label
+        stay = np.arange(scores.shape[1], dtype=kind)
         for step, count in enumerate(active):
             own = total[:count]
-            best = own.argmax(axis=1).astype(np.uint8)
+            best = own.argmax(axis=1).astype(kind)
             change = own.max(axis=1, keepdims=True)  # totals are kept relative to the best
             own -= change
             switched = own < -SWITCH
@@ -92,7 +94,7 @@ class LanguageModel:
             came[at] = np.where(switched, best[:, None], stay)
             np.maximum(own, -SWITCH, out=own)
             own += scores[at]
-        labels = np.empty(len(scores), dtype=np.uint8)
+        labels = np.empty(len(scores), dtype=kind)
         current = total.argmax(axis=1)
         for step in range(len(active) - 1, -1, -1):
             at = begins[: active[step]] + step
@@ -124,9 +126,19 @@ def _scripts(found: words.Words) -> np.ndarray:
 def learn_languages(
     labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", most: int = 6000
 ) -> LanguageModel:
-    """A model from about ``most`` rows that have a language."""
-    rows = bounded_sample(labelled.where(F.col(lang_col).isNotNull()), id_col, most)
-    sample = rows.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).toArrow()
+    """A model from about ``most`` rows that have a language, shared evenly among the languages.
+
+    A language with fewer rows gives all of them, and however many languages there are, each may
+    give ``LEAST`` rows. Rows with a null id are left out.
+    """
+    rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
+    rows = rows.where(F.col("id").isNotNull() & F.col("lang").isNotNull())
+    sizes = rows.groupBy(F.col("lang").alias("own")).agg(F.count("*").alias("size"))
+    each = max(most // max(sizes.count(), 1), LEAST)
+    # Hashes are spread evenly, so this share of them takes about as many rows, the same ones each time.
+    draw = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / (1 << 30)
+    rows = rows.join(F.broadcast(sizes), F.col("lang") == F.col("own")).where(draw * F.col("size") < each)
+    sample = rows.select("text", "lang").toArrow()
     return LanguageModel(sample["text"].to_pylist(), sample["lang"].to_pylist())
 
 
