@@ -12,10 +12,27 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: What follows "copyright" in running text, where a line may begin with it, and not in a holder's line.
+RUNNING_TEXT = (
+    r"(notice|holder|owner|ownership|law|license|statement|interest|disclaimer|permission|treaty|doctrine|line)s?\b"
+    r"|(and|or|of|on|in|if|is|are|also|resulting|the (software|library|program))\b"
+)
+#: What follows "(c)" where it numbers an item of a known licence.
+LIST_ITEM = r"\s*(you\s+must|the\s+licenses|representations|under)\b"
 #: A line that names copyright holders or reserves their rights.
-COPYRIGHT_LINE = r"(?m)^\W*(copyright\W*(\(c\)|©|<|\[|\d|by\b)|\(c\)|©|all rights reserved).*$"
-#: A first line that only titles the licence.
-TITLE = r"^\s*[\w .()\-]{0,60}\blicense( \(\w+\))?\s*\n"
+COPYRIGHT_LINE = (
+    r"(?m)^\W*(copyright\W*(\(c\)|©|<|\[|\d|by\b)|copyright[ \t]+(?!" + RUNNING_TEXT + r")\p{L}"
+    r"|\(c\)(?!" + LIST_ITEM + r")|©|all rights reserved).*$"
+)
+#: Where the Free Software Foundation was when a copy of its licences was made.
+ADDRESS = r"(51\s+franklin\s+st|59\s+temple\s+pl|675\s+mass\s+ave)[^<]{0,80}?\busa\b"
+#: Some licences go on with advice on how to apply them, which copies often leave out.
+END = "END OF TERMS AND CONDITIONS"
+#: First lines that only title the licence, with its version and date.
+TITLE = (
+    r"^\s*[\w .()\-]{0,60}\blicense( \(\w+\))?"
+    r"(,?\s+version\s+\d[\d.]*(,\s+(\d+\s+)?\w+\s+\d{4})?)?\s*(\n|(?=http))"
+)
 #: British spellings and their American equivalents.
 SPELLINGS = [
     (r"licence", "license"),
@@ -31,14 +48,21 @@ def canonical(text: str | Column) -> Column:
     text = F.lower(text)
     for pattern, equivalent in SPELLINGS:
         text = F.regexp_replace(text, pattern, equivalent)
-    text = F.regexp_replace(F.regexp_replace(text, COPYRIGHT_LINE, ""), TITLE, "")
+    for pattern in (COPYRIGHT_LINE, TITLE, ADDRESS):
+        text = F.regexp_replace(text, pattern, "")
     return F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
-    """``licence`` (SPDX identifier) and ``licence_text`` of the licences that come with the library."""
+    """``licence`` (SPDX identifier) and ``licence_text`` of the licences that come with the library.
+
+    A licence with an appendix has a second row without it. GNU licences have identifiers without
+    "only" or "or later", as their texts do not say which of the two a work chose.
+    """
     files = sorted(Path(__file__).with_name("licenses").glob("*.txt"))
-    rows = [F.struct(F.lit(f.stem).alias("licence"), F.lit(f.read_text()).alias("licence_text")) for f in files]
+    texts = [(f.stem, f.read_text(encoding="utf-8")) for f in files]
+    texts += [(name, text[: text.index(END)] + END) for name, text in texts if END in text]
+    rows = [F.struct(F.lit(name).alias("licence"), F.lit(text).alias("licence_text")) for name, text in texts]
     return spark.range(1).select(F.inline(F.array(*rows)))
 
 
