@@ -52,7 +52,7 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every piece of every document and its place in sequences of 1024 tokens."""
+    """The token ids of every document in pieces, and their places in sequences of 1024 tokens."""
     return pack_documents(docs, Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text())
 
 

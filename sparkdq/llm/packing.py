@@ -79,13 +79,8 @@ def pack_documents(
     length: int = 1024,
     end_id: int = 2,
 ) -> DataFrame:
-    """The pieces of :func:`token_pieces` with their places in sequences of ``length`` tokens.
-
-    Instead of the ids there is their checksum, ``ids_crc32``: who reads a sequence cuts the same
-    pieces from the texts again, and no token is shuffled.
-    """
-    pieces = token_pieces(docs, tokenizer, id_col, text_col, length, end_id)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity=length)
+    """The pieces of :func:`token_pieces`, ids included, with their places in sequences of ``length`` tokens."""
+    return pack(token_pieces(docs, tokenizer, id_col, text_col, length, end_id), capacity=length)
 
 
 @lru_cache(maxsize=2)
@@ -173,8 +168,9 @@ def pack(pieces: DataFrame, length_col: str = "length", capacity: int = 1024) ->
     earlier = Window.partitionBy(length_col).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
     sizes = dealt.groupBy(length_col, part).agg(F.count("*").alias(before))
     sizes = sizes.withColumn(before, F.coalesce(F.sum(before).over(earlier), F.lit(0)))
+    # One row for each length and part: broadcast, it spares the pieces another shuffle.
     numbered = dealt.withColumn(number, F.row_number().over(own).cast("long") - 1).join(
-        sizes.withColumnsRenamed({length_col: f"{before}_size", part: f"{before}_part"}),
+        F.broadcast(sizes.withColumnsRenamed({length_col: f"{before}_size", part: f"{before}_part"})),
         F.col(length_col).eqNullSafe(F.col(f"{before}_size")) & (F.col(part) == F.col(f"{before}_part")),
     )
     numbered = numbered.withColumn(number, F.col(number) + F.col(before))

@@ -47,10 +47,13 @@ def packed_documents(
 ) -> DataFrame:
     """Every document's tokens in pieces of at most 1024, packed into as few sequences as can be.
 
-    ``tokenizers`` is the folder of tokenizer files, by default what TOKENIZER_DIR names.
+    Instead of the token ids there is their checksum, ``ids_crc32``. ``tokenizers`` is the folder
+    of tokenizer files, by default what TOKENIZER_DIR names.
     """
     tokenizer = _file(tokenizers, "byte_bpe_50k.json").read_text()
-    return pack_documents(_documents(spark, source, "doc_id", "text"), tokenizer)
+    packed = pack_documents(_documents(spark, source, "doc_id", "text"), tokenizer)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return packed.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset")
 
 
 def document_languages(spark: SparkSession, source: str) -> DataFrame:

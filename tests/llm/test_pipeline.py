@@ -1,3 +1,10 @@
+import os
+from collections import defaultdict
+from pathlib import Path
+
+import numpy as np
+from tokenizers import Tokenizer
+
 import corpus_pipeline
 
 
@@ -29,7 +36,11 @@ def test_stages_keep_clean_documents_and_drop_the_others(spark, tmp_path):
     assert set(last) == {*range(40), 84, 85}
     assert last[85] == f"{text(85)}\n{text('tail')}" and last[84] == f"{text(84)} {shared}"
     result = corpus_pipeline.run(spark, str(tmp_path))
-    assert {r.doc_id for r in result.collect()} == set(last)
+    tokenizer = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
+    ids = defaultdict(list)
+    for row in result.orderBy("doc_id", "piece").collect():
+        ids[row.doc_id] += np.frombuffer(row.ids, "<u4").tolist()
+    assert {key: tokenizer.decode(own[:-1]) for key, own in ids.items()} == last
 
 
 def test_documents_without_language_labels_stay(spark):
