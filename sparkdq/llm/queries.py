@@ -12,6 +12,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .divergence import source_divergences
 from .language import identify_languages, learn_languages
 from .packing import pack_documents
 from .passages import remove_repeated_passages
@@ -21,6 +22,7 @@ from .simhash import near_duplicates
 from .token_counts import count_tokens
 from .top_k import top_k
 from .toxicity import learn_toxicity, score_toxicity
+from .windows import pack_windows
 
 BLANKS = "[\\x20\\x09-\\x0D]+"
 
@@ -56,6 +58,21 @@ def packed_documents(
     return packed.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset")
 
 
+def documents_in_windows(
+    spark: SparkSession, source: str, tokenizers: str | None = None
+) -> DataFrame:
+    """Every document's tokens in pieces that fill windows of 4096, with a checksum of each piece."""
+    tokenizer = _file(tokenizers, "word_bpe_49k.json").read_text()
+    packed = pack_windows(_documents(spark, source, "doc_id", "text"), tokenizer)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return packed.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+
+
+def vocabulary_divergences(spark: SparkSession, source: str) -> DataFrame:
+    """How far each source's words are from those of the other sources of its language."""
+    return source_divergences(_documents(spark, source, "text", "lang", "source"))
+
+
 def document_languages(spark: SparkSession, source: str) -> DataFrame:
     """The language of every document, learnt from three quarters of those with a label."""
     docs = _documents(spark, source, "doc_id", "text", "lang")
