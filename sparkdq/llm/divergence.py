@@ -24,7 +24,7 @@ BETWEEN = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 #: Added to every count, so that a term is never impossible.
 SMOOTHING = 5
 #: Counts that a task holds before it passes them on, and terms of a shard.
-HELD, SHARD_TERMS = 1 << 19, 1 << 16
+HELD, SHARD_TERMS = 1 << 19, 1 << 12
 #: Numbers in a matrix at once.
 CELLS = 1 << 21
 
@@ -61,16 +61,17 @@ def source_divergences(
     kept = F.col("term") != ""
     totals = terms.select("lang", "term", F.inline("counts")).groupBy("lang", "source")
     totals = totals.agg(F.sum("n").alias("total"))
-    sizes = terms.groupBy("lang").agg(F.count_if(kept).alias("size"))
-    shards = 1 + terms.count() // SHARD_TERMS
+    size = F.count_if(kept)
+    sizes = terms.groupBy("lang").agg(size.alias("size"), F.floor(size / SHARD_TERMS).cast("int").alias("last"))
     profiles = (
         totals.groupBy("lang")
         .agg(F.array_sort(F.collect_list(F.struct("source", "total"))).alias("sources"))
         .join(sizes, "lang")
-        .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+        .withColumn("shard", F.explode(F.sequence(F.lit(0), "last")))
         .select(F.col("lang").alias("of"), "sources", "size", "shard")
     )
-    dealt = terms.where(kept).withColumn("shard", F.pmod(F.xxhash64("term"), F.lit(shards)).cast("int"))
+    dealt = terms.where(kept).join(sizes, "lang")
+    dealt = dealt.select("lang", "term", "counts", F.pmod(F.xxhash64("term"), F.col("last") + 1).cast("int").alias("shard"))
 
     def diverge(own: pa.Table, profile: pa.Table) -> pa.Table:
         return _shard_divergences(own, profile, top)

@@ -24,10 +24,10 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from . import words
 from .subwords import StretchEncoder
+from .word_encoder import string_encoder
 
 #: A block ends after so many tokens or documents. Its last, short windows are few among its others.
 BLOCK_TOKENS, BLOCK_TEXTS = 1 << 21, 1 << 14
@@ -80,10 +80,7 @@ def pack_windows(
 
 @lru_cache(maxsize=2)
 def _encoder(content: str) -> StretchEncoder:
-    tokenizer = Tokenizer.from_str(content)
-    return StretchEncoder(
-        lambda texts, opening: [x.ids for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-    )
+    return StretchEncoder(string_encoder(content))
 
 
 def _blocks(batches, encoder: StretchEncoder, end_id: int) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
