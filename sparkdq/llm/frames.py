@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from sparkdq.session import shared_dir
+from sparkdq.session import fresh_path, shared_dir
+
+from . import words
 
 #: Text bytes that one task of a grouped stage gets.
 PART_BYTES = 16 << 20
@@ -27,6 +30,30 @@ def settle(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """As :func:`settle` for tables with long columns: written compressed, which a checkpoint is not."""
+    path = fresh_path(df.sparkSession, "stored")
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def keep_texts(
+    docs: DataFrame, keep: Callable[[pa.Array], pa.Array], text_col: str = "text", size: int = words.RUN_BYTES
+) -> DataFrame:
+    """The rows of which ``keep`` says true; it gets texts of about ``size`` bytes at once.
+
+    Whole rows pass through the workers in small batches, so Spark holds none back meanwhile.
+    """
+
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for begin, end in words.runs(batch[text_col], size):
+                rows = batch.slice(begin, end - begin)
+                yield rows.filter(keep(rows[text_col]))
+
+    return docs.mapInArrow(chosen, docs.schema)
+
+
 def unused(names: Iterable[str], wanted: str) -> str:
     """``wanted``, or if a column has that name already, a name that none has."""
     taken = {name.lower() for name in names}

@@ -1,27 +1,29 @@
 """Languages of texts, also of texts that mix several.
 
-Every word has a score in each language: the log-likelihood of its letters, three at a time,
-hashed into a fixed number of buckets. The script of a word rules out languages not written in
-it. Where a text changes its language is found by the Viterbi algorithm: the labels of the words
+The scripts in a text narrow the languages it may be in. Each of its words then has a score in
+each of these: the log-likelihood of its letters, three at a time, hashed into a fixed number of
+buckets. Where a text changes its language is found by the Viterbi algorithm: the labels of the words
 that score highest in sum, less a penalty for each change.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from . import words
 
 UNKNOWN = "und"
 BUCKETS = 1 << 16
-#: Rows that a language may give to learn from, however many languages there are.
-LEAST = 100
+#: Languages to learn, the most frequent ones, and rows that each may give however many there are.
+LANGUAGES, LEAST = 500, 20
+#: Languages that a run of full size is scored in; with more of them, runs are smaller.
+AT_ONCE = 16
 #: What a change of language must gain, as a logarithm.
 SWITCH = 12.0
 #: What a script that a language doesn't use costs a word.
@@ -30,7 +32,6 @@ FOREIGN = 30.0
 #: Armenian and Hebrew, Arabic and its neighbours, South Asian, other three-byte scripts,
 #: Chinese and Japanese, Korean, and what needs four bytes.
 SCRIPTS = np.array([0x00, 0xCD, 0xD0, 0xD4, 0xD8, 0xE0, 0xE1, 0xE3, 0xEA, 0xF0])
-LETTER = re.compile(r"[^\W\d_]")
 IS_ASCII_LETTER = np.array([chr(b).isalpha() and b < 128 for b in range(256)])
 
 
@@ -49,8 +50,30 @@ class LanguageModel:
                 scripts[number] += np.bincount(_scripts(found), minlength=len(SCRIPTS))
         self.scores = np.log(counts / counts.sum(axis=1, keepdims=True)).T.astype(np.float32)
         share = scripts / np.maximum(scripts.sum(axis=1, keepdims=True), 1)
-        uses = share >= 0.01
-        self.foreign = np.where(uses.any(axis=0) & ~uses, FOREIGN, 0).T.astype(np.float32)
+        self.uses = share >= 0.01
+        self.foreign = np.where(self.uses.any(axis=0) & ~self.uses, FOREIGN, 0).T.astype(np.float32)
+
+    def candidates(self, found: words.Words) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Groups of texts, and for each group the languages written in a script of its texts.
+
+        Texts in none of the known scripts may be in any language.
+        """
+        present = np.zeros((len(found.first) - 1, len(SCRIPTS)), dtype=bool)
+        present[words.text_of(found.first), _scripts(found)] = True
+        known = (present.astype(np.int64) @ self.uses.T) > 0
+        known[~known.any(axis=1)] = True
+        sets, group = np.unique(known, axis=0, return_inverse=True)
+        return [(np.flatnonzero(group.ravel() == k), np.flatnonzero(own)) for k, own in enumerate(sets)]
+
+    def narrowed(self, languages: np.ndarray) -> LanguageModel:
+        """This model for some of its languages only."""
+        if len(languages) == self.scores.shape[1]:
+            return self
+        model = object.__new__(LanguageModel)
+        model.languages = [self.languages[k] for k in languages]
+        model.scores, model.foreign = self.scores[:, languages], self.foreign[:, languages]
+        model.uses = self.uses[languages]
+        return model
 
     def word_scores(self, found: words.Words) -> np.ndarray:
         """One row for each word, one column for each language."""
@@ -129,11 +152,13 @@ def learn_languages(
     """A model from about ``most`` rows that have a language, shared evenly among the languages.
 
     A language with fewer rows gives all of them, and however many languages there are, each may
-    give ``LEAST`` rows. Rows with a null id are left out.
+    give ``LEAST`` rows. Only the ``LANGUAGES`` most frequent ones are learnt, so a column full of
+    stray values costs no more. Rows with a null id are left out.
     """
     rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
     rows = rows.where(F.col("id").isNotNull() & F.col("lang").isNotNull())
     sizes = rows.groupBy(F.col("lang").alias("own")).agg(F.count("*").alias("size"))
+    sizes = sizes.orderBy(F.desc("size"), "own").limit(LANGUAGES)
     each = max(most // max(sizes.count(), 1), LEAST)
     # Hashes are spread evenly, so this share of them takes about as many rows, the same ones each time.
     draw = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / (1 << 30)
@@ -155,11 +180,14 @@ def identify_languages(
     letter is ``und`` with score 0 and no spans, as is every text if the model knows no language.
     """
 
+    size = run_size(model)
+
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for begin, end in words.runs(batch["text"]):
+            for begin, end in words.runs(batch["text"], size):
                 rows = batch.slice(begin, end - begin)
-                yield _identified(rows, model)
+                for texts, languages in model.candidates(words.find_words(rows["text"])):
+                    yield _identified(rows.take(pa.array(texts)), model.narrowed(languages))
 
     kind = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -167,49 +195,46 @@ def identify_languages(
     return rows.mapInArrow(identify, schema).withColumnRenamed("id", id_col)
 
 
-def language_of(model: LanguageModel):
-    """A function of a text column that gives its language, as :func:`identify_languages` does."""
-
-    @F.arrow_udf("string")
-    def language(text: pa.Array) -> pa.Array:
-        parts = []
-        for begin, end in words.runs(text):
-            own = text[begin:end]
-            parts.append(_identified(pa.record_batch([own, own], names=["id", "text"]), model)["language"])
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
-
-    return language
-
+def run_size(model: LanguageModel) -> int:
+    """Bytes of text to score at once: the more languages there are, the fewer."""
+    return words.RUN_BYTES * AT_ONCE // max(len(model.languages), AT_ONCE)
 
-def has_letter(text_col: str) -> Column:
-    """Whether a text has a letter of any script; false for null."""
 
-    @F.arrow_udf("boolean")
-    def lettered(text: pa.Array) -> pa.Array:
-        parts = [_lettered(words.find_words(text[a:b]), text[a:b]) for a, b in words.runs(text)]
-        return pa.array(np.concatenate([np.zeros(0, dtype=bool), *parts]))
+def text_languages(texts: pa.Array, model: LanguageModel) -> pa.Array:
+    """The language of each text, as :func:`identify_languages` finds it, without spans."""
+    groups = model.candidates(words.find_words(texts))
+    parts = [_labelled(texts.take(pa.array(own)), model.narrowed(languages))[2] for own, languages in groups]
+    places = np.concatenate([own for own, _ in groups]) if groups else np.zeros(0, dtype=np.int64)
+    return pa.concat_arrays(parts or [pa.array([], pa.string())]).take(pa.array(np.argsort(places)))
 
-    return lettered(text_col)
 
-
-def _lettered(found: words.Words, texts: pa.Array) -> np.ndarray:
-    letters = np.append(0, np.cumsum(IS_ASCII_LETTER[found.data]))[found.texts]
-    known = np.diff(letters) > 0
+def has_letter(texts: pa.Array) -> pa.Array:
+    """Whether each text has a letter of any script; false for null."""
+    data, offsets = words.text_bytes(texts)
+    known = np.diff(np.append(0, np.cumsum(IS_ASCII_LETTER[data]))[offsets]) > 0
     for k in np.flatnonzero(~known):
-        known[k] = LETTER.search(texts[k].as_py() or "") is not None
-    return known
+        known[k] = any(map(str.isalpha, texts[int(k)].as_py() or ""))
+    return pa.array(known)
 
 
-def _identified(rows: pa.RecordBatch, model: LanguageModel) -> pa.RecordBatch:
-    found = words.find_words(rows["text"])
-    known = _lettered(found, rows["text"]) & bool(model.languages)
+def _labelled(texts: pa.Array, model: LanguageModel):
+    """The words, the label of each, and the language of every text with the share of its words."""
+    found = words.find_words(texts)
+    known = has_letter(texts).to_numpy(zero_copy_only=False) & bool(model.languages)
     labels = model.label(found)
-    row = words.text_of(found.first)
     width = max(len(model.languages), 1)
-    counts = np.bincount(row * width + labels, minlength=len(rows) * width).reshape(-1, width)
+    row = words.text_of(found.first)
+    counts = np.bincount(row * width + labels, minlength=len(texts) * width).reshape(-1, width)
     best = counts.argmax(axis=1)
-    score = counts[np.arange(len(rows)), best] / np.maximum(np.diff(found.first), 1)
+    score = counts[np.arange(len(texts)), best] / np.maximum(np.diff(found.first), 1)
     names = np.array([*model.languages, UNKNOWN], dtype=object)
+    return found, labels, pa.array(names[np.where(known, best, -1)], pa.string()), np.where(known, score, 0.0)
+
+
+def _identified(rows: pa.RecordBatch, model: LanguageModel) -> pa.RecordBatch:
+    found, labels, language, score = _labelled(rows["text"], model)
+    row, names = words.text_of(found.first), np.array([*model.languages, UNKNOWN], dtype=object)
+    known = pc.not_equal(language, UNKNOWN).to_numpy(zero_copy_only=False)
     opens = np.ones(len(row), dtype=bool)
     opens[1:] = (labels[1:] != labels[:-1]) | (row[1:] != row[:-1])
     opens = np.flatnonzero(opens)
@@ -229,8 +254,8 @@ def _identified(rows: pa.RecordBatch, model: LanguageModel) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
         [
             rows["id"],
-            pa.array(names[np.where(known, best, -1)], pa.string()),
-            pa.array(np.where(known, score, 0.0)),
+            language,
+            pa.array(score),
             pa.ListArray.from_arrays(pa.array(bounds), spans),
         ],
         names=["id", "language", "score", "spans"],

@@ -31,7 +31,7 @@ from tokenizers import Tokenizer
 
 from . import words
 from .bins import Plan, make_plan
-from .frames import settle, unused, with_columns, with_fields
+from .frames import stored, unused, with_columns, with_fields
 from .subwords import StretchEncoder
 
 #: How byte-level BPE splits words.
@@ -39,8 +39,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: Text of blanks, ASCII without "<" (which may open a special token) and Latin letters.
 PLAIN = re.compile("[ -;=-~\u00c0-\u024f]*").fullmatch
 
-#: Parts in which equally long pieces are numbered: at least so many, each of about so many rows.
-PARTS, NUMBERED = 256, 1 << 20
+#: Equally long pieces are numbered in parts of about so many, which bounds what a task holds.
+NUMBERED = 1 << 12
 
 
 def token_pieces(
@@ -151,28 +151,28 @@ def pack(pieces: DataFrame, length_col: str = "length", capacity: int = 1024) ->
 
     Pieces of a sequence stand side by side from offset 0 and fill at most ``capacity``. A piece
     whose length is null, below 1 or above ``capacity`` has no place: both are null. Columns of
-    these names are replaced. The rows are settled first, so long columns cost disk space.
+    these names are replaced. The rows are stored first and shuffled once.
     """
-    draw, part, number, before = (unused(pieces.columns, x) for x in ("draw", "part", "number", "before"))
-    pieces = settle(pieces.withColumn(draw, F.rand(7)))
-    size = F.col(length_col)
+    names = ("draw", "size", "part", "number", "before")
+    draw, size, part, number, before = (unused(pieces.columns, x) for x in names)
+    pieces = stored(pieces.withColumn(draw, F.rand(7)))
+    length = F.col(length_col)
+    sized = pieces.withColumn(size, F.when(length.between(1, capacity), length).otherwise(0).cast("int"))
     counts = np.zeros(capacity + 1, dtype=np.int64)
-    for row in pieces.where(size.between(1, capacity)).groupBy(size.alias("size")).count().collect():
-        counts[row["size"]] = row["count"]
+    for row in sized.groupBy(size).count().collect():
+        counts[row[size]] = row["count"]
+    parts = F.lit((1 + counts // NUMBERED).tolist())
+    counts[0] = 0
     plan = make_plan(counts, capacity)
 
     # Number the pieces of each length: inside parts of bounded size, then part after part.
-    parts = PARTS + int(counts.sum()) // NUMBERED
-    dealt = pieces.withColumn(part, F.floor(F.col(draw) * parts).cast("int"))
-    own = Window.partitionBy(length_col, part).orderBy(draw)
-    earlier = Window.partitionBy(length_col).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
-    sizes = dealt.groupBy(length_col, part).agg(F.count("*").alias(before))
+    dealt = sized.withColumn(part, F.floor(F.col(draw) * F.element_at(parts, F.col(size) + 1)).cast("int"))
+    own = Window.partitionBy(size, part).orderBy(draw)
+    earlier = Window.partitionBy(size).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    sizes = dealt.groupBy(size, part).agg(F.count("*").alias(before))
     sizes = sizes.withColumn(before, F.coalesce(F.sum(before).over(earlier), F.lit(0)))
-    # One row for each length and part: broadcast, it spares the pieces another shuffle.
-    numbered = dealt.withColumn(number, F.row_number().over(own).cast("long") - 1).join(
-        F.broadcast(sizes.withColumnsRenamed({length_col: f"{before}_size", part: f"{before}_part"})),
-        F.col(length_col).eqNullSafe(F.col(f"{before}_size")) & (F.col(part) == F.col(f"{before}_part")),
-    )
+    # The pieces are dealt by these columns already, so the join doesn't move them again.
+    numbered = dealt.withColumn(number, F.row_number().over(own).cast("long") - 1).join(sizes, [size, part])
     numbered = numbered.withColumn(number, F.col(number) + F.col(before))
     numbered = numbered.select(*pieces.drop(draw).columns, number)
     schema = with_fields(
