@@ -10,14 +10,17 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkdq.llm.language import UNKNOWN, has_letter, language_of, learn_languages
+from sparkdq.llm.frames import keep_texts
+from sparkdq.llm.language import UNKNOWN, has_letter, learn_languages, run_size, text_languages
 from sparkdq.llm.packing import pack_documents
 from sparkdq.llm.passages import remove_repeated_passages
 from sparkdq.llm.simhash import keep_first
-from sparkdq.llm.toxicity import learn_toxicity, toxicity_of
+from sparkdq.llm.toxicity import learn_toxicity
 from sparkdq.session import fresh_path
 
 
@@ -27,15 +30,17 @@ def with_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     Without any ``lang`` to learn from, every text with a letter counts as written in a language.
     """
     model = learn_languages(docs)
-    return docs.where(language_of(model)("text") != UNKNOWN if model.languages else has_letter("text"))
+    if not model.languages:
+        return keep_texts(docs, has_letter)
+    return keep_texts(docs, lambda texts: pc.not_equal(text_languages(texts, model), UNKNOWN), size=run_size(model))
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a classifier trained on ``labels`` does not find toxic."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where("toxic is not null")
     labelled = docs.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id")
-    toxicity = toxicity_of(learn_toxicity(labelled, learn_languages(docs)))
-    return docs.where(toxicity("text") < 0.5)
+    model = learn_toxicity(labelled, learn_languages(docs))
+    return keep_texts(docs, lambda texts: pa.array(model.score(texts) < 0.5), size=run_size(model.languages) // 2)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
