@@ -2,7 +2,7 @@
 
 Every job takes ``(spark, source)`` first, where ``source`` is a folder
 holding ``txns.parquet``, ``accounts.parquet``, ... (or any source
-:mod:`sparkdq.sources` accepts), and returns a lazy DataFrame.
+:mod:`sparkdq.sources` accepts), and returns a DataFrame.
 
 Parameters that a scheduler would pass are keyword arguments. A run date that
 is not given is read from the session setting ``sparkdq.run_date``, a range
@@ -26,9 +26,10 @@ from sparkdq.operators import consistency, listings, profiles, tracing
 from sparkdq.operators.base import Check, Context
 from sparkdq.plans.aml import aml_suite, check_named
 from sparkdq.plans.custom import alerts_missing_ts_check
-from sparkdq.plans.engine import evaluate
+from sparkdq.plans.engine import evaluate, settled
 from sparkdq.plans.gate import gate, settle
 from sparkdq.plans.incidents import incidents
+from sparkdq.plans.late_data import results_then_and_now
 from sparkdq.plans.runs import daily_run, record_range
 from sparkdq.plans.sink import read_results, write_results
 from sparkdq.session import fresh_path, use_utc
@@ -156,9 +157,12 @@ def transaction_p99_sanity_approx(spark, source, run_date=None):
 
 
 def suite_results(spark: SparkSession, source: Source, run_date=None, checks: Sequence[Check] = ()) -> DataFrame:
-    """Every suite check for one run date, and your own ``checks``, labelled; one combined plan."""
+    """Every suite check for one run date, and your own ``checks``, labelled; one combined plan.
+
+    It runs at once. A check that fails on the data gives an error row, and the others their results.
+    """
     d = _run_date(spark, run_date)
-    return evaluate(spark, _tables(spark, source), [*aml_suite(), *checks], d)
+    return settled(spark, _tables(spark, source), [*aml_suite(), *checks], d)
 
 
 def gatekeeper(
@@ -211,7 +215,13 @@ def dq_backfill_range(
 def suite_history(spark, source, start=None, end=None) -> DataFrame:
     """Suite rows for every run date of a range, equal to the daily suite on each date."""
     s, e = _range(spark, start, end)
-    return evaluate(spark, _tables(spark, source), aml_suite(), s, e)
+    return settled(spark, _tables(spark, source), aml_suite(), s, e)
+
+
+def results_changed_by_late_data(spark, source, start=None, end=None) -> DataFrame:
+    """Results of a range of dates as their runs saw them and as they are now, to find dates to run again."""
+    s, e = _range(spark, start, end)
+    return results_then_and_now(spark, _tables(spark, source, columns="full"), s, e)
 
 
 def check_incidents(spark, source, start=None, end=None, results: DataFrame | None = None) -> DataFrame:

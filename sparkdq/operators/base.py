@@ -78,6 +78,10 @@ class Context:
     def dates(self) -> list[_dt.date]:
         return [a + _dt.timedelta(days=i) for a, b in self.runs for i in range((b - a).days + 1)]
 
+    def limited(self, dates: Collection[_dt.date]) -> Context:
+        """The same inputs for these dates only."""
+        return Context(self.spark, self.tables, date_runs(dates))
+
     def table(self, name: str) -> DataFrame:
         return self.tables[name]
 
@@ -135,6 +139,11 @@ class Check:
         """Labelled result rows for the run dates of ``ctx``."""
         raise NotImplementedError
 
+    @property
+    def by_date(self) -> bool:
+        """Does each run date have rows of its own to look at?"""
+        return True
+
     def local_to_date(self, growing: Collection[str]) -> bool:
         """Can new rows in the ``growing`` tables change only the dates at or soon after their own?"""
         return False
@@ -201,6 +210,10 @@ class AggregateCheck(Check):
             details.cast("string").alias("details"),
         )
 
+    @property
+    def by_date(self) -> bool:
+        return self.frame.dated
+
     def local_to_date(self, growing: Collection[str]) -> bool:
         return self.frame.dated and not set(growing) & set(self.frame.whole)
 

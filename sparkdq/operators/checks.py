@@ -360,8 +360,8 @@ class VolumeAnomaly(Check):
     def local_to_date(self, growing) -> bool:
         return True
 
-    def series(self, ctx: Context) -> DataFrame:
-        """``run_date, today_cnt, avg_7d, ratio`` for the range."""
+    def baselines(self, ctx: Context) -> DataFrame:
+        """``run_date, today_cnt, avg_7d`` for the range."""
         daily = daily_counts(ctx, self.table, self.day_col)
         window = daily.where(ctx.covers(F.col("dt"), before=self.lookback_days))
         if self.on_missing_day == "zero":
@@ -370,7 +370,7 @@ class VolumeAnomaly(Check):
             raise ValueError("on_missing_day must be 'skip' or 'zero'")
         # one row per date: the unpartitioned window sees at most range + lookback rows
         w = Window.orderBy(F.unix_date("dt")).rangeBetween(-self.lookback_days, -1)
-        scored = (
+        return (
             window.withColumn("avg_7d", F.coalesce(F.avg("cnt").over(w), F.lit(0.0)))
             .where(ctx.covers(F.col("dt")))
             .select(
@@ -379,10 +379,13 @@ class VolumeAnomaly(Check):
                 "avg_7d",
             )
         )
+
+    def series(self, ctx: Context) -> DataFrame:
+        """``run_date, today_cnt, avg_7d, ratio`` for the range."""
         ratio = F.when(F.col("avg_7d") == 0, F.lit(0.0)).otherwise(
             F.abs(F.col("today_cnt") - F.col("avg_7d")) / F.col("avg_7d")
         )
-        return scored.withColumn("ratio", ratio)
+        return self.baselines(ctx).withColumn("ratio", ratio)
 
     def build(self, ctx: Context) -> DataFrame:
         s = self.series(ctx)
@@ -446,6 +449,10 @@ class QuantileBound(Check):
     accuracy: int = 10_000
     details: str = "quantile={metric}, threshold={threshold}"
 
+    @property
+    def by_date(self) -> bool:
+        return self.day_col is not None
+
     def local_to_date(self, growing) -> bool:
         return self.day_col is not None
 

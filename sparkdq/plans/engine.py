@@ -6,9 +6,11 @@ transactions table cost one filtered scan between them. A check that does
 not resolve (a missing table or column, a type error) yields rows with NULL
 ``check_pass`` and the error in ``details`` while the others still run.
 
-A check can also fail only when it runs (an overflow under ANSI mode). One
+A check can also fail only when it runs (an amount that is no number). One
 plan then fails as a whole, so :func:`isolated` retries a failed job with
-every check run alone and reports the failing ones the same way.
+every check run alone and reports the failing ones the same way. Over several
+run dates, only those dates get error rows on which the check really fails.
+:func:`settled` does this for callers that want the rows and not a job.
 """
 
 from __future__ import annotations
@@ -19,7 +21,8 @@ from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import reduce
 from typing import TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from sparkdq.functions import as_date
 from sparkdq.operators.base import (
@@ -31,6 +34,7 @@ from sparkdq.operators.base import (
     date_runs,
     evaluate_group,
 )
+from sparkdq.session import stored
 
 T = TypeVar("T")
 log = logging.getLogger(__name__)
@@ -72,7 +76,7 @@ def _resolved(group: list[Check], ctx: Context) -> list[DataFrame]:
         return [group[0].build(ctx) if len(group) == 1 else evaluate_group(group, ctx)]
     except Exception as exc:
         if len(group) == 1:
-            return [group[0].failed(ctx, exc)]
+            return [ctx.spark.createDataFrame(_failed_rows(group[0], ctx, exc), RESULTS_SCHEMA)]
     good, parts = [], []
     for check in group:
         try:
@@ -96,13 +100,27 @@ def evaluate_alone(
     Only the small result rows (one per check and run date) pass through the driver.
     """
     ctx = _context(spark, tables, start, end, only)
-    rows: list = []
-    for check in checks:
-        try:
-            rows.extend(evaluate(spark, tables, [check], start, end, only).collect())
-        except Exception as exc:
-            rows.extend(check.failed(ctx, exc).select(*RESULTS_COLUMNS).collect())
-    return spark.createDataFrame(rows, RESULTS_SCHEMA)
+    return spark.createDataFrame([row for check in checks for row in _rows_alone(check, ctx)], RESULTS_SCHEMA)
+
+
+def _rows_alone(check: Check, ctx: Context) -> list[Row]:
+    try:
+        return check.build(ctx).select(*RESULTS_COLUMNS).collect()
+    except Exception as exc:
+        return _failed_rows(check, ctx, exc)
+
+
+def _failed_rows(check: Check, ctx: Context, exc: Exception) -> list[Row]:
+    """The rows of a check that failed with ``exc``: the dates are halved until the faulty ones stand alone.
+
+    A check of a whole table fails on every date alike, and so does one that lacks a table or column.
+    """
+    dates = ctx.dates
+    unresolved = isinstance(exc, (AnalysisException, LookupError, ValueError))
+    if len(dates) == 1 or not check.by_date or unresolved:
+        return check.failed(ctx, exc).select(*RESULTS_COLUMNS).collect()
+    middle = len(dates) // 2
+    return [row for part in (dates[:middle], dates[middle:]) for row in _rows_alone(check, ctx.limited(part))]
 
 
 def isolated(job: Callable[[Callable[..., DataFrame]], T]) -> T:
@@ -115,3 +133,17 @@ def isolated(job: Callable[[Callable[..., DataFrame]], T]) -> T:
     except Exception:
         log.warning("the combined checks failed, running each alone", exc_info=True)
         return job(evaluate_alone)
+
+
+def settled(
+    spark: SparkSession,
+    tables: Mapping[str, DataFrame],
+    checks: Sequence[Check],
+    start: _dt.date | str,
+    end: _dt.date | str | None = None,
+) -> DataFrame:
+    """The rows of :func:`evaluate`, evaluated now and :func:`isolated`.
+
+    They are stored in the cluster's shared folder: one small row for each check and run date.
+    """
+    return isolated(lambda evaluate: stored(evaluate(spark, tables, checks, start, end), "checks"))
