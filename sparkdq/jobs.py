@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 
 from sparkdq.functions import as_date
 from sparkdq.operators import consistency, listings, profiles, tracing
+from sparkdq.operators.owners import owners_at_the_time
+from sparkdq.operators.resent import resent_transactions as find_resent
 from sparkdq.operators.base import Check, Context
 from sparkdq.plans.aml import aml_suite, check_named
 from sparkdq.plans.custom import alerts_missing_ts_check
@@ -363,6 +365,17 @@ def alert_subject_trace(spark, source):
     return tracing.alert_subjects(t["alerts"], t["txns"], t["accounts"], t["customers"])
 
 
+def transaction_owner_asof(spark, source):
+    """Every transaction with the customer who owned its account at that time."""
+    t = _tables(spark, source, columns="full")
+    return owners_at_the_time(t["txns"], t["accounts"], t["customers"])
+
+
+def resent_transactions(spark, source, minutes: int = 5):
+    """Movements sent again under a new id at most so many minutes after the one before."""
+    return find_resent(_tables(spark, source, columns="full")["txns"], minutes)
+
+
 def sanctions_load_changes(spark, source):
     """What each sanctions load added, lost and changed against the one before, per list."""
     return tracing.sanctions_load_changes(_tables(spark, source, columns="full")["sanctions_list"])

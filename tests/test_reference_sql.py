@@ -62,6 +62,8 @@ WHOLE = [
     "alert_subject_trace",
     "sanctions_load_changes",
     "trusted_transactions",
+    "transaction_owner_asof",
+    "resent_transactions",
 ]
 RANGED = ["suite_history", "dq_backfill_range", "volume_anomaly_series", "check_incidents"]
 
