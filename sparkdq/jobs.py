@@ -36,6 +36,7 @@ from sparkdq.plans.runs import daily_run, record_range
 from sparkdq.plans.sink import read_results, write_results
 from sparkdq.session import fresh_path, use_utc
 from sparkdq.sources import Source, load, load_all, validate
+from sparkdq.streaming import overdue
 from sparkdq.streaming.incremental import run_incremental
 
 
@@ -246,6 +247,16 @@ def suite_incremental(spark, source, target: str | None = None, checkpoint: str
     return read_results(spark, target)
 
 
+def overdue_alerts(spark, source, wait_hours: int = 24, checkpoint: str | None = None) -> DataFrame:
+    """Stream both tables of ``source``; return the alerts whose transaction did not land in time."""
+    base = str(source).rstrip("/")
+    checkpoint = checkpoint or fresh_path(spark, "overdue_alerts")
+    overdue.run_overdue_alerts(
+        spark, f"{base}/alerts.parquet", f"{base}/txns.parquet", checkpoint, wait_hours
+    ).awaitTermination()
+    return overdue.overdue_alerts(spark, checkpoint).drop("reported_in")
+
+
 def results_sink(spark, source, dates, target: str | None = None, mode: str = "replace_day") -> DataFrame:
     """Write the suite for each of ``dates`` in turn; a date that comes again replaces its rows."""
     target = target or fresh_path(spark, "dq_results")

@@ -25,7 +25,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,22 +37,32 @@ from sparkdq.plans.aml import aml_suite
 from sparkdq.plans.engine import isolated
 from sparkdq.plans.sink import read_results, write_results
 from sparkdq.session import use_utc
-from sparkdq.sources import REQUIRED, TABLES, load
+from sparkdq.sources import FULL, REQUIRED, TABLES, load
 
 LOOKAHEAD_DAYS = 7
 
 
-def declared_schema(table: str) -> StructType:
-    return StructType([StructField(c.name, c.dtype) for c in REQUIRED[table]])
+def declared_schema(table: str, columns: Collection[str] | None = None) -> StructType:
+    """What the checks need of a table, or those of all its declared columns that are named."""
+    layout = REQUIRED[table] if columns is None else [c for c in FULL[table] if c.name in columns]
+    return StructType([StructField(c.name, c.dtype) for c in layout])
 
 
-def landing_stream(spark: SparkSession, table: str, path: str) -> DataFrame:
-    """A stream of the Parquet files landing at ``path`` with the table's declared schema.
+def landing_stream(
+    spark: SparkSession,
+    table: str,
+    path: str,
+    columns: Collection[str] | None = None,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """A stream of the Parquet files landing at ``path`` with the schema of :func:`declared_schema`.
 
     ``path`` is a folder the files land in; a single local file is streamed
     through its folder with a file-name filter.
     """
-    reader = spark.readStream.schema(declared_schema(table))
+    reader = spark.readStream.schema(declared_schema(table, columns))
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if "://" not in path and os.path.isfile(path):
         folder, name = os.path.split(os.path.abspath(path))
         return reader.option("pathGlobFilter", name).parquet(folder)

@@ -64,6 +64,7 @@ WHOLE = [
     "trusted_transactions",
     "transaction_owner_asof",
     "resent_transactions",
+    "overdue_alerts",
 ]
 RANGED = ["suite_history", "dq_backfill_range", "volume_anomaly_series", "check_incidents"]
 
