@@ -17,15 +17,17 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkdq.functions import as_date
-from sparkdq.operators import consistency, listings, profiles, tracing
+from sparkdq.operators import consistency, estate, listings, profiles, tracing
 from sparkdq.operators.owners import owners_at_the_time
 from sparkdq.operators.resent import resent_transactions as find_resent
 from sparkdq.operators.base import Check, Context
+from sparkdq.plans import publish as publishing
 from sparkdq.plans.aml import aml_suite, check_named
 from sparkdq.plans.custom import alerts_missing_ts_check
 from sparkdq.plans.engine import evaluate, settled
@@ -34,7 +36,7 @@ from sparkdq.plans.incidents import incidents
 from sparkdq.plans.late_data import results_then_and_now
 from sparkdq.plans.runs import daily_run, record_range
 from sparkdq.plans.sink import read_results, write_results
-from sparkdq.session import fresh_path, use_utc
+from sparkdq.session import fresh_path, stored, use_utc
 from sparkdq.sources import Source, load, load_all, validate
 from sparkdq.streaming import overdue
 from sparkdq.streaming.incremental import run_incremental
@@ -308,27 +310,48 @@ def transaction_violation_rows(spark, source, run_date=None, target: str | None
 def trusted_transactions(spark, source, target: str | None = None) -> DataFrame:
     """Publish the transactions without any reason to distrust them; quarantine the others.
 
-    Writes two new tables under ``target``: ``trusted``, in which exact copies are one row with
-    their number in ``row_cnt``, and ``quarantine``, with the reasons of each row. Raises when the
-    two do not add up to the input. Returns the trusted rows.
+    The set at ``target`` (see :mod:`sparkdq.plans.publish`) gets two tables: ``trusted``, in which
+    exact copies are one row with their number in ``row_cnt``, and ``quarantine``, with the reasons
+    of each row. Raises, and leaves the published version in place, when the two do not add up to
+    the input. Returns the trusted rows.
     """
     tables = _tables(spark, source, columns="full")
-    target = target or fresh_path(spark, "transactions")
-    judged = listings.judged_transactions(tables["txns"], tables["accounts"])
+    judged = stored(listings.judged_transactions(tables["txns"], tables["accounts"]), "judged")
     columns = listings.TXN_COLUMNS
-    judged.where(F.size("reasons") > 0).select(*columns, "reasons").write.parquet(f"{target}/quarantine")
     good = judged.where(F.size("reasons") == 0)
     single = good.where("not repeated").select(*columns, F.lit(1).cast("bigint").alias("row_cnt"))
     copies = good.where("repeated").groupBy(*columns).agg(F.count(F.lit(1)).alias("row_cnt"))
-    single.unionByName(copies).write.parquet(f"{target}/trusted")
-
-    trusted = spark.read.parquet(f"{target}/trusted")
-    kept = trusted.agg(F.coalesce(F.sum("row_cnt"), F.lit(0))).first()[0]
-    rejected = spark.read.parquet(f"{target}/quarantine").count()
-    total = tables["txns"].count()
-    if kept + rejected != total:
-        raise RuntimeError(f"{total} transactions read, but {kept} trusted and {rejected} quarantined")
-    return trusted.select(*columns)
+    rejected = judged.where(F.size("reasons") > 0).select(*columns, "reasons")
+
+    def verify(written: dict[str, DataFrame]) -> None:
+        kept = written["trusted"].agg(F.coalesce(F.sum("row_cnt"), F.lit(0))).first()[0]
+        publishing.require_count("txns", tables["txns"].count(), kept + written["quarantine"].count())
+
+    target = target or fresh_path(spark, "transactions")
+    parts = {"trusted": single.unionByName(copies), "quarantine": rejected}
+    return publishing.publish(spark, target, parts, verify)["trusted"].select(*columns)
+
+
+def trusted_estate(spark, source, target: str | None = None) -> DataFrame:
+    """Publish all six tables without errors and broken links; return what each of them loses, and why.
+
+    The set at ``target`` gets every table under its name, and the rows held back with their reasons
+    as ``<name>_quarantine``. It replaces the published version only if no input row is lost.
+    """
+    tables = _tables(spark, source, columns="full")
+    judged = estate.judged_estate(tables)
+    good = {name: estate.accepted(rows).drop("reasons", "row_cnt") for name, rows in judged.items()}
+    held = {f"{name}_quarantine": rows.where(F.size("reasons") > 0) for name, rows in judged.items()}
+
+    def verify(written: dict[str, DataFrame]) -> None:
+        for name, rows in judged.items():
+            total, distinct = rows.agg(F.coalesce(F.sum("row_cnt"), F.lit(0)), F.count("*")).first()
+            publishing.require_count(name, tables[name].count(), total)
+            publishing.require_count(name, distinct, written[name].count() + written[f"{name}_quarantine"].count())
+
+    publishing.publish(spark, target or fresh_path(spark, "estate"), good | held, verify)
+    losses = [estate.estate_losses(rows).select(F.lit(name).alias("table_name"), "*") for name, rows in judged.items()]
+    return reduce(DataFrame.unionByName, losses)
 
 
 def duplicate_transaction_ids(spark, source, run_date=None):

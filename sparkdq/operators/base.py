@@ -57,7 +57,7 @@ class Context:
     """Inputs of one evaluation: the tables and the run dates, as inclusive stretches.
 
     Frames are memoised by key, so checks that ask for the same frame get
-    the same DataFrame.
+    the same DataFrame. ``frames`` are those that the caller has already.
     """
 
     def __init__(
@@ -65,6 +65,7 @@ class Context:
         spark: SparkSession,
         tables: Mapping[str, DataFrame],
         runs: Sequence[tuple[_dt.date, _dt.date]],
+        frames: Mapping[str, DataFrame] | None = None,
     ):
         for start, end in runs:
             if end < start:
@@ -72,7 +73,8 @@ class Context:
         self.spark = spark
         self.tables = tables
         self.runs = list(runs)
-        self._frames: dict[str, DataFrame] = {}
+        self._given = frames or {}
+        self._frames: dict[str, DataFrame] = dict(self._given)
 
     @property
     def dates(self) -> list[_dt.date]:
@@ -80,7 +82,7 @@ class Context:
 
     def limited(self, dates: Collection[_dt.date]) -> Context:
         """The same inputs for these dates only."""
-        return Context(self.spark, self.tables, date_runs(dates))
+        return Context(self.spark, self.tables, date_runs(dates), self._given)
 
     def table(self, name: str) -> DataFrame:
         return self.tables[name]

@@ -57,7 +57,17 @@ def daily_counts(ctx: Context, table: str, day_col: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("cnt"))
         )
 
-    return ctx.frame(f"daily:{table}:{day_col}", build)
+    return ctx.frame(daily_key(table, day_col), build)
+
+
+def daily_key(table: str, day_col: str) -> str:
+    """The key of the frame of :func:`daily_counts`."""
+    return f"daily:{table}:{day_col}"
+
+
+def orphans_key(child: str, key: str, parent: str, parent_key: str, nulls: str, day_col: str | None) -> str:
+    """The key of the frame of a :func:`foreign_key` check: its orphans with their number ``cnt``."""
+    return f"orphans:{child}.{key}:{parent}.{parent_key}:{nulls}:{day_col}"
 
 
 # ---------------------------------------------------------------- operators
@@ -79,7 +89,7 @@ def freshness(
     An empty table or an all-NULL column gives three NULLs.
     Placeholders: ``max_dt``, ``run_date``, ``metric``.
     """
-    frame = Frame(f"daily:{table}:{col}", lambda ctx: daily_counts(ctx, table, col), dated=False)
+    frame = Frame(daily_key(table, col), lambda ctx: daily_counts(ctx, table, col), dated=False)
 
     def verdict(get, d):
         max_dt = get("max_dt")
@@ -257,9 +267,7 @@ def foreign_key(
         by = ["run_date"] if scope.dated else []
         return orphan_key_counts(rows, key, ctx.table(parent), parent_key, nulls, by, narrow_parent)
 
-    frame = Frame(
-        f"orphans:{child}.{key}:{parent}.{parent_key}:{nulls}:{day_col}", build, bool(day_col), (parent,)
-    )
+    frame = Frame(orphans_key(child, key, parent, parent_key, nulls, day_col), build, bool(day_col), (parent,))
 
     def verdict(get, d):
         n = get("orphans")

@@ -48,7 +48,7 @@ def _keys(offenders: DataFrame, key: str) -> DataFrame:
     return few if few is not None else offenders.select(key).distinct()
 
 
-def _matching_key(rows: DataFrame, key: str, offenders: DataFrame, flag: str) -> DataFrame:
+def matching_key(rows: DataFrame, key: str, offenders: DataFrame, flag: str) -> DataFrame:
     """``rows`` plus boolean ``flag``: the non-NULL ``key`` is among the offenders'."""
     few = small_key_set(offenders, key)
     if few is not None:
@@ -82,8 +82,8 @@ def transaction_violation_rows(txns: DataFrame, accounts: DataFrame, run_date) -
     orphan_keys = orphan_key_counts(
         day.where(F.col("account_id").isNotNull()), "account_id", accounts, "account_id", "ignore"
     )
-    flagged = _matching_key(day, "transaction_id", dup_ids, "__dup")
-    flagged = _matching_key(flagged, "account_id", orphan_keys, "__orphan")
+    flagged = matching_key(day, "transaction_id", dup_ids, "__dup")
+    flagged = matching_key(flagged, "account_id", orphan_keys, "__orphan")
     broken = _broken_rules(
         duplicate_transaction_id=F.col("__dup"),
         orphan_account=F.col("account_id").isNull() | F.col("__orphan"),
@@ -119,11 +119,11 @@ def judged_transactions(txns: DataFrame, accounts: DataFrame) -> DataFrame:
     def shared(of: DataFrame) -> DataFrame:
         return of.where("slot is not null").groupBy("slot").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
 
-    rows = _matching_key(rows, "slot", shared(rows), "repeated")
+    rows = matching_key(rows, "slot", shared(rows), "repeated")
     versions = rows.where("repeated").select(*TXN_COLUMNS, "slot").distinct()
-    rows = _matching_key(rows, "slot", shared(versions), "differs")
+    rows = matching_key(rows, "slot", shared(versions), "differs")
     unknown = orphan_key_counts(txns, "account_id", accounts, "account_id", "ignore")
-    rows = _matching_key(rows, "account_id", unknown, "unknown_account")
+    rows = matching_key(rows, "account_id", unknown, "unknown_account")
     reasons = _broken_rules(
         null_transaction_ts=F.col("transaction_ts").isNull(),
         conflicting_rows=F.col("differs"),

@@ -40,10 +40,10 @@ T = TypeVar("T")
 log = logging.getLogger(__name__)
 
 
-def _context(spark, tables, start, end, only) -> Context:
+def _context(spark, tables, start, end, only, frames) -> Context:
     start = as_date(start)
     end = as_date(end) if end is not None else start
-    return Context(spark, tables, [(start, end)] if only is None else date_runs(only))
+    return Context(spark, tables, [(start, end)] if only is None else date_runs(only), frames)
 
 
 def evaluate(
@@ -53,13 +53,15 @@ def evaluate(
     start: _dt.date | str,
     end: _dt.date | str | None = None,
     only: Collection[_dt.date] | None = None,
+    frames: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
     """Labelled result rows for every check and run date in ``start..end``, or for the dates ``only``.
 
+    ``frames`` are relations of checks that need not be derived from the tables, by their keys.
     Columns: run_date, check_name, severity, metric_name, check_pass,
     metric_value, details.
     """
-    ctx = _context(spark, tables, start, end, only)
+    ctx = _context(spark, tables, start, end, only, frames)
     groups: dict[str, list[Check]] = {}
     for check in checks:
         key = check.frame.key if isinstance(check, AggregateCheck) else f"alone:{check.name}"
@@ -94,12 +96,13 @@ def evaluate_alone(
     start: _dt.date | str,
     end: _dt.date | str | None = None,
     only: Collection[_dt.date] | None = None,
+    frames: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
     """As :func:`evaluate`, with every check run as its own job; a failing one gives error rows.
 
     Only the small result rows (one per check and run date) pass through the driver.
     """
-    ctx = _context(spark, tables, start, end, only)
+    ctx = _context(spark, tables, start, end, only, frames)
     return spark.createDataFrame([row for check in checks for row in _rows_alone(check, ctx)], RESULTS_SCHEMA)
 
 

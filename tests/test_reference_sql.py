@@ -65,6 +65,7 @@ WHOLE = [
     "transaction_owner_asof",
     "resent_transactions",
     "overdue_alerts",
+    "trusted_estate",
 ]
 RANGED = ["suite_history", "dq_backfill_range", "volume_anomaly_series", "check_incidents"]
 

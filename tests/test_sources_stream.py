@@ -70,7 +70,8 @@ def test_approx_p99_within_rank_error(spark, data_dir):
 def test_stream_equals_the_daily_suite_on_every_affected_date(spark, tmp_path):
     """Rows land in three runs of the stream; the last brings a late row and one with a broken clock.
 
-    Before the last run an account arrives that transactions of earlier dates book to.
+    Before the last run an account arrives that transactions of earlier dates book to, and the old
+    transaction files become unreadable, since no batch needs them again.
     """
     static = tables(spark)
     folder = tmp_path / "tables"
@@ -91,11 +92,14 @@ def test_stream_equals_the_daily_suite_on_every_affected_date(spark, tmp_path):
     land(static["txns"].where(before), static["alerts"])
     land(static["txns"].where(~before | F.col("transaction_ts").isNull()), no_alerts)
     static["accounts"].where(late_account).write.mode("append").parquet(f"{folder}/accounts.parquet")
+    for file in (tmp_path / "txns").glob("*.parquet"):
+        file.write_bytes(b"unreadable")
     # made up for the test: it also gives the alert on 424242 its transaction
     odd = [(424242, 100, 1, None, "USD", ts(late)), (5, 100, 1, None, "USD", ts(broken))]
-    land(spark.createDataFrame(odd, TXN_SCHEMA), no_alerts)
+    odd = spark.createDataFrame(odd, TXN_SCHEMA)
+    land(odd, no_alerts)
 
-    whole = {**static, "txns": spark.read.parquet(txns), "alerts": spark.read.parquet(alerts)}
+    whole = {**static, "txns": static["txns"].unionByName(odd)}
     seen = [late, broken, *(RUN - dt.timedelta(days=i) for i in range(8))]
     due = affected_dates(seen, broken)
     assert len(due) == 8 + 1 + 8 + 7
