@@ -22,8 +22,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkdq.functions import as_date
-from sparkdq.operators import consistency, estate, listings, profiles, tracing
+from sparkdq.functions import as_date, day_of
+from sparkdq.operators import amount_history, consistency, estate, listings, profiles, tracing
+from sparkdq.operators.hotspots import failure_hotspots as find_hotspots
+from sparkdq.operators.levels import volume_levels
 from sparkdq.operators.owners import owners_at_the_time
 from sparkdq.operators.resent import resent_transactions as find_resent
 from sparkdq.operators.base import Check, Context
@@ -410,6 +412,11 @@ def resent_transactions(spark, source, minutes: int = 5):
     return find_resent(_tables(spark, source, columns="full")["txns"], minutes)
 
 
+def failure_hotspots(spark, source):
+    """What the transactions that break a row rule have in common, per rule."""
+    return find_hotspots(_tables(spark, source, columns="full")["txns"])
+
+
 def sanctions_load_changes(spark, source):
     """What each sanctions load added, lost and changed against the one before, per list."""
     return tracing.sanctions_load_changes(_tables(spark, source, columns="full")["sanctions_list"])
@@ -444,6 +451,37 @@ def volume_anomaly_series(spark, source, start=None, end=None) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+def volume_level_shifts(spark, source, start=None, end=None) -> DataFrame:
+    """Levels of daily volume per channel and landing source, to report a lasting change once."""
+    s, e = _range(spark, start, end)
+    return volume_levels(_tables(spark, source, columns="full")["txns"], s, e)
+
+
+def record_amounts(spark, source, target: str, start=None, end=None) -> None:
+    """Store the amount summaries of the dates of a range at ``target``, reading only these dates."""
+    s, e = _range(spark, start, end)
+    day = day_of("transaction_ts")
+    amount_history.write_summaries(_tables(spark, source)["txns"].where(day.between(F.lit(s), F.lit(e))), target)
+
+
+def amount_percentile_history(
+    spark, source, start=None, end=None, days: int = 30, percentiles: Sequence[int] = (50, 90, 99), summaries: str | None = None
+) -> DataFrame:
+    """Amount percentiles of the ``days`` dates up to each date of a range.
+
+    Answers come from the stored ``summaries`` (see :func:`record_amounts`) alone. Without them, those
+    of all transactions are stored first. Ranks are off by about 0.1 %.
+    """
+    s, e = _range(spark, start, end)
+    if summaries is None:
+        summaries = fresh_path(spark, "amount_summaries")
+        amount_history.write_summaries(_tables(spark, source)["txns"], summaries)
+    ends = [s + _dt.timedelta(days=i) for i in range((e - s).days + 1)]
+    ranges = [(d - _dt.timedelta(days=days - 1), d) for d in ends]
+    found = amount_history.amount_percentiles(amount_history.read_summaries(spark, summaries), ranges, percentiles)
+    return found.drop("first_date").withColumnRenamed("last_date", "end_date")
+
+
 def freshness_by_table(spark, source, run_date=None):
     """Freshness of every dated table against the run date."""
     return profiles.freshness_by_table(_tables(spark, source, columns="full"), _run_date(spark, run_date))

@@ -84,14 +84,14 @@ def transaction_violation_rows(txns: DataFrame, accounts: DataFrame, run_date) -
     )
     flagged = matching_key(day, "transaction_id", dup_ids, "__dup")
     flagged = matching_key(flagged, "account_id", orphan_keys, "__orphan")
-    broken = _broken_rules(
+    broken = broken_rules(
         duplicate_transaction_id=F.col("__dup"),
         orphan_account=F.col("account_id").isNull() | F.col("__orphan"),
     )
     return flagged.select(*TXN_COLUMNS, F.explode(broken).alias("rule"))
 
 
-def _broken_rules(**more: Column) -> Column:
+def broken_rules(**more: Column) -> Column:
     """Names of the blocking row rules that a transaction breaks, and of those of ``more`` that hold."""
     rules = {
         "null_transaction_id": F.col("transaction_id").isNull(),
@@ -124,7 +124,7 @@ def judged_transactions(txns: DataFrame, accounts: DataFrame) -> DataFrame:
     rows = matching_key(rows, "slot", shared(versions), "differs")
     unknown = orphan_key_counts(txns, "account_id", accounts, "account_id", "ignore")
     rows = matching_key(rows, "account_id", unknown, "unknown_account")
-    reasons = _broken_rules(
+    reasons = broken_rules(
         null_transaction_ts=F.col("transaction_ts").isNull(),
         conflicting_rows=F.col("differs"),
         orphan_account=F.col("unknown_account"),

@@ -64,6 +64,7 @@ WHOLE = [
     "trusted_transactions",
     "transaction_owner_asof",
     "resent_transactions",
+    "failure_hotspots",
     "overdue_alerts",
     "trusted_estate",
 ]
