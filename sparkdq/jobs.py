@@ -27,6 +27,7 @@ from sparkdq.operators import amount_history, consistency, estate, listings, pro
 from sparkdq.operators.hotspots import failure_hotspots as find_hotspots
 from sparkdq.operators.levels import volume_levels
 from sparkdq.operators.owners import owners_at_the_time
+from sparkdq.operators.parties import entity_groups
 from sparkdq.operators.resent import resent_transactions as find_resent
 from sparkdq.operators.base import Check, Context
 from sparkdq.plans import publish as publishing
@@ -422,6 +423,11 @@ def sanctions_load_changes(spark, source):
     return tracing.sanctions_load_changes(_tables(spark, source, columns="full")["sanctions_list"])
 
 
+def sanctions_entity_groups(spark, source):
+    """Sanctions entries that name the same party in slightly different spelling, within and across lists."""
+    return entity_groups(_tables(spark, source, columns="full")["sanctions_list"])
+
+
 # ---------------------------------------------------------------- profiles
 
 
