@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from sparkdq.functions import as_date, day_of
 from sparkdq.operators import amount_history, consistency, estate, listings, profiles, tracing
+from sparkdq.operators.discovery import discovered_rules as find_rules
 from sparkdq.operators.hotspots import failure_hotspots as find_hotspots
 from sparkdq.operators.levels import volume_levels
 from sparkdq.operators.owners import owners_at_the_time
@@ -170,7 +171,8 @@ def suite_results(spark: SparkSession, source: Source, run_date=None, checks: Se
     It runs at once. A check that fails on the data gives an error row, and the others their results.
     """
     d = _run_date(spark, run_date)
-    return settled(spark, _tables(spark, source), [*aml_suite(), *checks], d)
+    tables = _tables(spark, source, columns="present" if checks else "required")
+    return settled(spark, tables, [*aml_suite(), *checks], d)
 
 
 def gatekeeper(
@@ -290,7 +292,7 @@ def input_schema_check(spark, source) -> DataFrame:
 def custom_sql_check(spark, source, run_date=None, check: Check | None = None) -> DataFrame:
     """A user SQL check (by default: alerts without a firing time) as a labelled row of the suite."""
     d = _run_date(spark, run_date)
-    return evaluate(spark, _tables(spark, source), [check or alerts_missing_ts_check()], d)
+    return evaluate(spark, _tables(spark, source, columns="present"), [check or alerts_missing_ts_check()], d)
 
 
 # ---------------------------------------------------------------- listings
@@ -423,6 +425,16 @@ def sanctions_load_changes(spark, source):
     return tracing.sanctions_load_changes(_tables(spark, source, columns="full")["sanctions_list"])
 
 
+def discovered_rules(spark, source) -> DataFrame:
+    """Keys and dependencies that each table already follows, with their exceptions counted.
+
+    ``sparkdq.plans.custom.rule_check`` turns a row into a check for ``suite_results(checks=[...])``.
+    """
+    tables = _tables(spark, source, columns="full")
+    found = [find_rules(tables[name]).select(F.lit(name).alias("table_name"), "*") for name in tables]
+    return reduce(DataFrame.unionByName, found)
+
+
 def sanctions_entity_groups(spark, source):
     """Sanctions entries that name the same party in slightly different spelling, within and across lists."""
     return entity_groups(_tables(spark, source, columns="full")["sanctions_list"])

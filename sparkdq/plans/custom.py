@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StringType
 
+from sparkdq.operators.discovery import KEY, TOLERANCE
 from sparkdq.operators.base import RESULTS_COLUMNS, RESULTS_SCHEMA, Check, Context, error_text
 
 EXPECTED = {
@@ -73,6 +74,23 @@ def sql_check(name: str, severity: str, metric_name: str, sql: str) -> Check:
     return SqlCheck(name, severity, metric_name, sql=sql)
 
 
+def rule_check(table: str, determinant: str, dependent: str, severity: str = "WARN") -> Check:
+    """A discovered rule as a check of the suite: it passes while at most 2 % of the rows are exceptions."""
+    columns = [c for c in determinant.split(",") if c]
+    group = f"struct({', '.join(f'`{c}`' for c in columns)})" if columns else "0"
+    value, kept = ("0", "1") if dependent == KEY else (f"`{dependent}`", "MAX(n)")
+    sql = f"""
+SELECT bad * {TOLERANCE} <= row_cnt AS check_pass, CAST(bad AS DOUBLE) AS metric_value,
+       CONCAT('exception_cnt=', bad, ', row_cnt=', row_cnt) AS details
+FROM (SELECT COALESCE(SUM(n - kept), 0) AS bad, COALESCE(SUM(n), 0) AS row_cnt
+      FROM (SELECT SUM(n) AS n, {kept} AS kept
+            FROM (SELECT g, v, COUNT(*) AS n FROM (SELECT {group} AS g, {value} AS v FROM {table}) GROUP BY g, v)
+            GROUP BY g))
+"""
+    what = "key" if dependent == KEY else f"gives_{dependent}"
+    return sql_check(f"rule__{table}__{'_'.join(columns) or 'constant'}__{what}", severity, "exception_cnt", sql)
+
+
 # Example check: alerts whose firing time is missing.
 ALERTS_MISSING_TS_SQL = """
 SELECT n = 0 AS check_pass,

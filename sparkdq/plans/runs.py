@@ -45,7 +45,7 @@ def record_range(
     start, end = as_date(start), as_date(end)
     checks = list(checks or aml_suite())
     require_valid(spark, source)
-    tables = load_all(spark, source)
+    tables = load_all(spark, source, columns="present")
     isolated(lambda evaluate: write_results(evaluate(spark, tables, checks, start, end), target))
     recorded = read_results(spark, target).where(F.col("run_date").between(F.lit(start), F.lit(end)))
     return settle(gate(recorded, checks, start, end), on_block)

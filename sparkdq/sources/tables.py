@@ -219,11 +219,16 @@ def load(
 
     With ``day_col`` and ``run_date`` the result holds the rows whose
     ``day_col`` falls on ``run_date`` (UTC); rows with a NULL time belong to
-    no date. ``columns`` is ``"required"`` (what the checks need) or
-    ``"full"`` (the whole declared layout).
+    no date. ``columns`` is ``"required"`` (what the checks need), ``"full"``
+    (the whole declared layout) or ``"present"`` (what the checks need and
+    whatever else of the layout the table has).
     """
+    df = raw_table(spark, source, table)
     layout = (REQUIRED if columns == "required" else FULL)[table]
-    df = conform(raw_table(spark, source, table), table, layout)
+    if columns == "present":
+        wanted = {c.name for c in REQUIRED[table]} | {name.lower() for name in df.columns}
+        layout = tuple(c for c in layout if c.name in wanted)
+    df = conform(df, table, layout)
     if run_date is not None:
         if day_col is None:
             raise ValueError("run_date needs day_col")
