@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable
 from itertools import combinations
+from math import prod
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
 #: One row in so many may break a rule.
 TOLERANCE = 50
-#: Candidates are first tried on one in so many of their groups.
+#: Candidates are first tried on about one in so many of their groups.
 SLICES = 8
 #: In place of a dependent column: the determinant is a key.
 KEY = "*"
@@ -28,31 +30,45 @@ def discovered_rules(table: DataFrame) -> DataFrame:
     have to go for it to hold, at most one in ``TOLERANCE``. NULL equals NULL. Rules that follow from a
     key or from fewer columns are left out; a table without rows has none.
 
-    Rules with more columns are tried only where those with fewer have failed. Removing rows never adds
-    exceptions, so a candidate that has too many in a slice of its groups is given up without counting
-    the rest. Candidates with few groups cost little, as their rows are counted before the shuffle.
+    Rules with more columns are tried only where those with fewer have failed, and only where the groups
+    are not too few for the distinct values. Each is first counted in a slice of its groups: one that has
+    too many exceptions there is given up without counting the others.
     """
     names, row_cnt = sorted(table.columns), table.count()
-    cells = F.array(*[_digest(table, name) for name in names]).alias("cells")
-    rows = table.select(cells)
+    rows = table.select(F.array(*[_digest(table, name) for name in names]).alias("cells"))
     found: dict[Rule, int] = {}
+    distinct: dict[str, int] = {}
 
     def follows(columns: tuple[str, ...], dependent: str) -> bool:
         parts = [part for size in range(len(columns) + 1) for part in combinations(columns, size)]
         return any((part, KEY) in found or (part, dependent) in found for part in parts)
 
+    def possible(columns: tuple[str, ...], dependent: str) -> bool:
+        """A group keeps one value, so each distinct value beyond the number of groups is an exception."""
+        values = row_cnt if dependent == KEY else distinct[dependent]
+        return within(values - prod(distinct[name] for name in columns))
+
+    def within(exceptions: int) -> bool:
+        return exceptions * TOLERANCE <= row_cnt
+
     def search(rules: Iterable[Rule]) -> None:
-        left = [rule for rule in rules if rule[1] not in rule[0] and not follows(*rule)]
-        for slices in (SLICES, 1):
-            counts = _exceptions(rows, names, left, slices)
-            left = [rule for rule in left if counts.get(rule, 0) * TOLERANCE <= row_cnt]
+        left = [rule for rule in rules if rule[1] not in rule[0] and not follows(*rule) and possible(*rule)]
+        # Slices are cut by the column with most values, so that they hold about equally many groups.
+        cut = {rule: max(rule[0], key=distinct.get, default=None) for rule in left}
+        counts: Counter[Rule] = Counter()
+        for first in (True, False):
+            counts.update(_exceptions(rows, names, {rule: cut[rule] for rule in left}, first))
+            left = [rule for rule in left if within(counts[rule])]
         found.update((rule, counts[rule]) for rule in left)
 
     if row_cnt:
+        repeats = _exceptions(rows, names, {((name,), KEY): None for name in names}, True)
+        distinct = {name: row_cnt - repeats[(name,), KEY] for name in names}
+        found.update((rule, count) for rule, count in repeats.items() if within(count))
         search(((), name) for name in names)
-        for size in (1, 2):
-            search((columns, KEY) for columns in combinations(names, size))
-            search((columns, name) for columns in combinations(names, size) for name in names)
+        search((columns, name) for columns in combinations(names, 1) for name in names)
+        search((columns, KEY) for columns in combinations(names, 2))
+        search((columns, name) for columns in combinations(names, 2) for name in names)
     listed = [(",".join(columns), dependent, row_cnt, count) for (columns, dependent), count in found.items()]
     return table.sparkSession.createDataFrame(listed, SCHEMA)
 
@@ -67,19 +83,29 @@ def _digest(table: DataFrame, name: str):
     return F.when(value.isNull(), F.lit(bytes(16))).otherwise(F.unhex(F.md5(text)))
 
 
-def _exceptions(rows: DataFrame, names: list[str], rules: list[Rule], slices: int) -> dict[Rule, int]:
-    """For each rule, the fewest rows to remove from one in ``slices`` of its groups."""
+def _exceptions(rows: DataFrame, names: list[str], cut: dict[Rule, str | None], first: bool) -> dict[Rule, int]:
+    """For each rule, the fewest rows to remove from the first slice of its groups, or from all others.
+
+    ``cut`` names the column whose values are dealt to slices; without one, all groups are in the first.
+    """
+    at = {name: i for i, name in enumerate(names)}
+    rules = [rule for rule, column in cut.items() if first or column]
     if not rules:
         return {}
-    at = {name: i for i, name in enumerate(names)}
-    asked = [(i, *[at.get(name) for name in (*columns, None, None)[:2]], at.get(dependent)) for i, (columns, dependent) in enumerate(rules)]
-    fields = ("rule", "first", "second", "dependent")
-    asked = F.array(*[F.struct(*[F.lit(x).cast("int").alias(f) for f, x in zip(fields, rule)]) for rule in asked])
-    first, second = (F.coalesce(F.get("cells", F.col(c)), F.lit(b"")) for c in ("first", "second"))
+    asked: dict[str | None, list[Column]] = {}
+    for i, (columns, dependent) in enumerate(rules):
+        places = (i, *[at.get(name) for name in (*columns, None, None)[:2]], at.get(dependent))
+        fields = zip(("rule", "first", "second", "dependent"), places)
+        asked.setdefault(cut[columns, dependent], []).append(F.struct(*[F.lit(x).cast("int").alias(f) for f, x in fields]))
+    # A row is copied only for the rules whose slice it is in.
+    due = [
+        F.when(F.lit(True) if column is None else _in_first(at[column]) == first, F.array(*some))
+        for column, some in asked.items()
+    ]
+    one, two = (F.coalesce(F.get("cells", F.col(c)), F.lit(b"")) for c in ("first", "second"))
     values = (
-        rows.select("cells", F.inline(asked))
-        .select("rule", F.concat(first, second).alias("group"), F.get("cells", F.col("dependent")).alias("value"))
-        .where(F.pmod(F.xxhash64("group"), F.lit(slices)) == 0)
+        rows.select("cells", F.inline(F.flatten(F.array_compact(F.array(*due)))))
+        .select("rule", F.concat(one, two).alias("group"), F.get("cells", F.col("dependent")).alias("value"))
         .groupBy("rule", "group", "value")
         .agg(F.count(F.lit(1)).alias("n"))
     )
@@ -88,3 +114,7 @@ def _exceptions(rows: DataFrame, names: list[str], rules: list[Rule], slices: in
     groups = values.groupBy("rule", "group").agg(F.sum("n").alias("n"), kept.alias("kept"))
     counts = groups.groupBy("rule").agg(F.sum(F.col("n") - F.col("kept")).alias("exceptions"))
     return {rules[row["rule"]]: row["exceptions"] for row in counts.collect()}
+
+
+def _in_first(place: int) -> Column:
+    return F.pmod(F.xxhash64(F.get("cells", F.lit(place))), F.lit(SLICES)) == 0
