@@ -84,6 +84,15 @@ def test_held_out_accuracy(spark, labelled, languages):
     assert len(harmless[0]) == 4
 
 
+def test_every_labelled_text_counts(spark, labelled, languages):
+    """The first model sees 20 texts of each label; the others are learnt from as well."""
+    docs = spark.createDataFrame(labelled, "doc_id int, text string, lang string, toxic int").repartition(3, "doc_id")
+    model = learn_toxicity(docs.where("doc_id % 5 <> 0"), languages, most=20)
+    scores = {r.doc_id: r.score for r in score_toxicity(docs.where("doc_id % 5 = 0"), model).collect()}
+    right = [(scores[key] >= 0.5) == bool(toxic) for key, _, _, toxic in labelled if key % 5 == 0]
+    assert np.mean(right) > 0.9
+
+
 def test_scripts_narrow_the_languages():
     languages = LanguageModel(["the ing", "der sch", "но при"], ["aa", "bb", "cc"])
     found = words.find_words(pa.array(["the ing", "но при", "the но", "日本", ""]))
