@@ -27,6 +27,8 @@ LAST_ID = (1 << 63) - 1
 
 #: Bytes of text whose repeats a task settles itself; larger runs make fewer, fuller blocks.
 SETTLED_BYTES = 8 << 20
+#: Bytes of these whose words are held at once; of the rest, only the hashes are.
+HASHED_BYTES = 1 << 20
 
 SPAN = StructType([StructField("start", IntegerType()), StructField("end", IntegerType())])
 RESULT = [
@@ -93,13 +95,13 @@ def repeated_windows(texts: DataFrame, parts: int, width: int) -> DataFrame:
 
 
 def _hash_run(texts: pa.RecordBatch, parts: int, width: int) -> Iterator[pa.RecordBatch]:
-    ids = texts["id"].to_numpy()
-    order = np.argsort(ids, kind="stable")
-    found = words.find_words(texts["text"].take(pa.array(order)))
-    each = words.hash_spans(found.data, found.starts, found.ends)
-    whole = words.inside(found.first, width)
-    hashes = words.window_hashes(each, width)[whole]
-    ids = ids[order][words.text_of(found.first)[: len(whole)]][whole]
+    texts = texts.take(pa.array(np.argsort(texts["id"].to_numpy(), kind="stable")))
+    found = [
+        _window_entries(texts.slice(begin, end - begin), width)
+        for begin, end in words.runs(texts["text"], HASHED_BYTES)
+    ]
+    ids, hashes = (np.concatenate(part) for part in zip(*found))
+    del found
     order = np.argsort(hashes, kind="stable")  # ids of equal hashes stay in order
     hashes, ids = hashes[order], ids[order]
     opens = _changes(hashes)
@@ -108,6 +110,14 @@ def _hash_run(texts: pa.RecordBatch, parts: int, width: int) -> Iterator[pa.Reco
     yield from _blocks(False, _hash_part(hashes[opens], parts), ids[opens], hashes[opens])
 
 
+def _window_entries(texts: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The id and the hash of every run of ``width`` words, in the order of the texts."""
+    found = words.find_words(texts["text"])
+    whole = words.inside(found.first, width)
+    hashes = words.window_hashes(words.hash_spans(found.data, found.starts, found.ends), width)[whole]
+    return texts["id"].to_numpy()[words.text_of(found.first)[: len(whole)]][whole], hashes
+
+
 def _changes(values: np.ndarray) -> np.ndarray:
     """Whether each value differs from the one before it."""
     changes = np.ones(len(values), dtype=bool)

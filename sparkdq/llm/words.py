@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Texts are handled in runs of about this many bytes; one longer text is a run of its own.
-RUN_BYTES = 4 << 20
+RUN_BYTES = 2 << 20
 
 IS_BLANK = np.zeros(256, dtype=bool)
 IS_BLANK[[0x20, *range(0x09, 0x0E)]] = True

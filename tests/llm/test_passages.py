@@ -1,8 +1,12 @@
 import re
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from sparkdq.llm import passages
 from sparkdq.llm.passages import remove_repeated_passages
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
@@ -65,3 +69,14 @@ def test_odd_rows(spark):
     ]
     empty = remove_repeated_passages(docs.limit(0), "id", "body")
     assert empty.count() == 0 and empty.columns[-1] == "kept_text"
+
+
+def test_hashing_holds_few_bytes_for_each_byte_of_text():
+    """Texts made up of numbers; NumPy reports its arrays to tracemalloc."""
+    text = " ".join(map(str, range(100_000, 101_000)))
+    texts = pa.RecordBatch.from_pydict({"id": np.arange(1000)[::-1], "text": [text] * 1000})
+    tracemalloc.start()
+    blocks = list(passages._hash_run(texts, 67, 13))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sum(len(block) for block in blocks) and peak < 14 * texts["text"].nbytes
