@@ -60,7 +60,7 @@ class TextClassifier:
         self.bias = np.full(1, -1.0, dtype=np.float32)
         self.thresholds = np.zeros(len(languages.languages) + 1)
         self.tables = None
-        self.squares = [np.full_like(x, 1e-6) for x in self._parameters()]
+        self.squares = [np.full_like(x, 1e-6) for x in self._parameters()[:-1]] + [np.full(1, 1e-6)]
         if len(np.unique(labels)) < 2:  # nothing to tell apart
             self.weights[:] = 0
             self.bias[:] = 4.0 if labels.any() else -4.0
@@ -112,7 +112,8 @@ class TextClassifier:
                     at += kernel.shape[2]
                     step(kernel, change, squares[k + 1])
                 step(self.weights, error @ pooled, squares[-2])
-                step(self.bias, error.sum(keepdims=True), squares[-1])
+                squares[-1] += error.sum() ** 2
+                self.bias -= (RATE * error.sum() / np.sqrt(squares[-1])).astype(np.float32)
                 touched = np.flatnonzero(vector_change.any(axis=1))
                 for side in own[:, touched]:
                     bucket, group = np.unique(side, return_inverse=True)
