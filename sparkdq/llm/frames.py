@@ -16,6 +16,8 @@ from . import words
 
 #: Text bytes that one task of a grouped stage gets.
 PART_BYTES = 16 << 20
+#: Bits of a filter that keys are marked in: 8 MB, however many keys there are.
+MARKS = 1 << 26
 
 
 def settle(df: DataFrame) -> DataFrame:
@@ -95,3 +97,20 @@ def bounded_sample(rows: DataFrame, key: str, most: int) -> DataFrame:
     rows = rows.where(F.col(key).isNotNull())
     lowest = rows.select(draw.alias("draw")).orderBy("draw").limit(most)
     return rows.where(draw <= F.lit(lowest.agg(F.max("draw")).first()[0]))
+
+
+def likely_in(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows whose key may be among those of ``keys``: all that are, and few others.
+
+    Every key sets one bit in a filter of fixed size, which all tasks get. A join that has to move
+    long rows is thereby spared those that match nothing.
+    """
+    if rows.schema[key].dataType != keys.schema[key].dataType:  # equal keys of two types hash differently
+        return rows
+    place, own = (F.pmod(F.xxhash64(df[key]), F.lit(MARKS)) for df in (keys, rows))
+    marks = keys.select(F.bitmap_bucket_number(place).alias("block"), F.bitmap_bit_position(place).alias("bit"))
+    marks = marks.groupBy("block").agg(F.bitmap_construct_agg("bit").alias("bits"))
+    bit = F.bitmap_bit_position(own).cast("int")
+    byte = F.conv(F.hex(F.substring(marks["bits"], F.shiftright(bit, 3) + 1, F.lit(1))), 16, 10).cast("int")
+    marked = (F.bitmap_bucket_number(own) == marks["block"]) & (F.getbit(byte, bit % 8) == 1)
+    return rows.join(F.broadcast(marks), marked, "left_semi")

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .divergence import source_divergences
+from .frames import likely_in
 from .language import identify_languages, learn_languages
 from .packing import pack_documents
 from .passages import remove_repeated_passages
@@ -105,8 +106,13 @@ def _fold(key: str, count: int) -> Column:
 
 
 def _labelled(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    labels = spark.read.parquet(f"{source}/labels.parquet").select("doc_id", "toxic")
-    return docs.join(labels.where("toxic is not null"), "doc_id")
+    """The documents with a label, and ``toxic``.
+
+    They are dealt by id, which mixes what each task learns from and also serves the join, so a text
+    is moved once, and hardly any text without a label.
+    """
+    labels = spark.read.parquet(f"{source}/labels.parquet").select("doc_id", "toxic").where("toxic is not null")
+    return likely_in(docs, labels, "doc_id").repartition("doc_id").join(labels, "doc_id")
 
 
 def encoded_documents(

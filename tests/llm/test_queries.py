@@ -15,6 +15,7 @@ import xxhash
 from tokenizers import Tokenizer
 
 from sparkdq.llm import queries
+from sparkdq.llm.frames import likely_in
 
 FILES = Path(os.environ["TOKENIZER_DIR"])
 WORD = re.compile("[^\x20\x09-\x0d]+")
@@ -210,3 +211,37 @@ def test_document_toxicity(spark, data_dir):
         assert row["predicted"] == int(row["score"] >= 0.5)
     unseen = [k for k, r in got.items() if r["held_out"] and k in truth]
     assert sum(got[k]["predicted"] == truth[k]["toxic"] for k in unseen) >= 0.9 * len(unseen)
+
+
+def rows_moved(plan):
+    """Rows that each exchange of an executed plan has written."""
+    own = plan.metrics().get("shuffleRecordsWritten")
+    found = [own.get().value()] if own.isDefined() and "Exchange" in plan.nodeName() else []
+    children = plan.children()
+    return found + [n for k in range(children.size()) for n in rows_moved(children.apply(k))]
+
+
+def test_texts_without_a_label_are_not_moved(spark, tmp_path):
+    own = spark.newSession()
+    own.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    own.conf.set("spark.sql.adaptive.enabled", "false")  # the plan that runs is then the one looked at
+    labels = own.range(0, 4000, 10).selectExpr("id as doc_id", "cast(if(id < 1000, null, id % 20 = 0) as int) as toxic")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    docs = own.range(3000).selectExpr("id as doc_id", "concat('text ', id) as text")
+    found = queries._labelled(own, docs, str(tmp_path))
+    assert {tuple(r) for r in found.collect()} == {(k, f"text {k}", int(k % 20 == 0)) for k in range(1000, 3000, 10)}
+    run = found._jdf.queryExecution()
+    run.toRdd().count()
+    assert 200 <= max(rows_moved(run.executedPlan())) <= 310  # 200 of the 3000 texts and 300 labels
+
+
+def test_likely_rows_include_all_matches(spark):
+    rows = spark.createDataFrame([(None,), *((f"k{k % 700}",) for k in range(1000))], "key string")
+    keys = spark.createDataFrame([(None,), *((f"k{k}",) for k in range(0, 900, 3))] * 2, "key string")
+    wanted = sorted(f"k{k % 700}" for k in range(1000) if k % 700 % 3 == 0)
+    found = [r.key for r in likely_in(rows, keys, "key").collect() if r.key]
+    assert [key for key in sorted(found) if int(key[1:]) % 3 == 0] == wanted
+    assert len(found) <= len(wanted) + 5
+    numbers = spark.range(9).withColumnRenamed("id", "key")
+    assert likely_in(numbers, numbers.selectExpr("cast(key as int) as key").limit(3), "key").count() >= 3
+    assert likely_in(rows, keys.limit(0), "key").count() == 0
