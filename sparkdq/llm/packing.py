@@ -17,6 +17,7 @@ Spark numbers the pieces of each length and looks up the place of each number in
 from __future__ import annotations
 
 import json
+import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
@@ -39,6 +40,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: Text of blanks, ASCII without "<" (which may open a special token) and Latin letters.
 PLAIN = re.compile("[ -;=-~\u00c0-\u024f]*").fullmatch
 
+#: Bytes of text to encode at once: stretches and ids take many times their size.
+ENCODED_BYTES = 1 << 19
 #: Equally long pieces are numbered in parts of about so many, which bounds what a task holds.
 NUMBERED = 1 << 12
 
@@ -62,8 +65,7 @@ def token_pieces(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer)
         for batch in batches:
-            for begin, end in words.runs(batch["text"]):
-                yield _pieces(batch.slice(begin, end - begin), encoder, length, end_id)
+            yield from _cut(batch, encoder, length, end_id)
 
     kind = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -85,6 +87,8 @@ def pack_documents(
 
 @lru_cache(maxsize=2)
 def _encoder(content: str) -> StretchEncoder:
+    # A task has a core to itself, and each thread of the tokenizer would hold memory of its own.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(content)
     quick = _same_in_tiktoken(json.loads(content))
 
@@ -120,6 +124,11 @@ def _same_in_tiktoken(content: dict) -> tiktoken.Encoding | None:
     return tiktoken.Encoding("same", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+def _cut(batch: pa.RecordBatch, encoder: StretchEncoder, length: int, end_id: int) -> Iterator[pa.RecordBatch]:
+    for begin, end in words.runs(batch["text"], ENCODED_BYTES):
+        yield _pieces(batch.slice(begin, end - begin), encoder, length, end_id)
+
+
 def _pieces(batch: pa.RecordBatch, encoder: StretchEncoder, length: int, end_id: int):
     ids, offsets = encoder(batch["text"])
     ids = np.insert(ids, offsets[1:], end_id).astype("<u4")

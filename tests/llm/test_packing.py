@@ -1,4 +1,5 @@
 import os
+import tracemalloc
 import zlib
 from collections import defaultdict
 from pathlib import Path
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from sparkdq.llm.bins import make_plan
-from sparkdq.llm.packing import _encoder, pack, token_pieces
+from sparkdq.llm.packing import _cut, _encoder, pack, token_pieces
 
 
 @pytest.fixture(scope="module")
@@ -50,6 +51,18 @@ def test_pieces_join_to_documents(spark, tokenizer, invented_texts):
     assert one == zlib.crc32(b"ab")
 
 
+def test_encoding_holds_few_bytes_for_each_byte_of_text(tokenizer):
+    """Texts made up of numbers; NumPy reports its arrays to tracemalloc."""
+    text = " ".join(map(str, range(100_000, 100_300)))
+    texts = pa.RecordBatch.from_pydict({"id": range(2000), "text": [text] * 2000})
+    encoder = _encoder(tokenizer)
+    tracemalloc.start()
+    tokens = sum(sum(pieces["length"].to_pylist()) for pieces in _cut(texts, encoder, 1024, 2))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert tokens > 600_000 and peak < 4 * texts["text"].nbytes
+
+
 def check_gapless(rows, capacity):
     filled = defaultdict(list)
     for length, sequence, offset in rows:
