@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from sparkdq.functions import as_date, day_of, is_blank
 from sparkdq.operators.checks import orphan_key_counts, small_key_set
+from sparkdq.session import stored
 
 TXN_COLUMNS = [
     "transaction_id",
@@ -110,7 +111,8 @@ def judged_transactions(txns: DataFrame, accounts: DataFrame) -> DataFrame:
 
     A reason is a broken blocking row rule, a missing time, an unknown account, or
     ``conflicting_rows``: another row has the same id on the same date but differs in some column.
-    Only rows that share id and date are compared, so the others are never shuffled whole.
+    Only rows that share id and date are compared, so the others are never shuffled whole. The keys to
+    mark are stored: they are counted before they are joined, and found once for both.
     """
     day = day_of("transaction_ts")
     slot = F.when(F.col("transaction_id").isNotNull() & day.isNotNull(), F.struct("transaction_id", day.alias("day")))
@@ -119,11 +121,11 @@ def judged_transactions(txns: DataFrame, accounts: DataFrame) -> DataFrame:
     def shared(of: DataFrame) -> DataFrame:
         return of.where("slot is not null").groupBy("slot").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
 
-    rows = matching_key(rows, "slot", shared(rows), "repeated")
+    rows = matching_key(rows, "slot", stored(shared(rows).select("slot"), "repeated"), "repeated")
     versions = rows.where("repeated").select(*TXN_COLUMNS, "slot").distinct()
-    rows = matching_key(rows, "slot", shared(versions), "differs")
+    rows = matching_key(rows, "slot", stored(shared(versions).select("slot"), "differs"), "differs")
     unknown = orphan_key_counts(txns, "account_id", accounts, "account_id", "ignore")
-    rows = matching_key(rows, "account_id", unknown, "unknown_account")
+    rows = matching_key(rows, "account_id", stored(unknown.select("account_id"), "unknown_accounts"), "unknown_account")
     reasons = broken_rules(
         null_transaction_ts=F.col("transaction_ts").isNull(),
         conflicting_rows=F.col("differs"),

@@ -1,8 +1,9 @@
-"""Publishing again, and a publication that fails its verification."""
+"""What is published, publishing again, and a publication that fails its verification."""
 
 import pytest
 
 from sparkdq import jobs
+from sparkdq.operators.listings import TXN_COLUMNS, judged_transactions
 from sparkdq.plans.publish import publish, published
 
 
@@ -29,3 +30,33 @@ def test_a_published_estate_loses_nothing_when_published_again(spark, data_dir,
     assert sum(r["error_cnt"] + r["orphaned_cnt"] for r in first.values()) > 0
     for name, row in again.items():
         assert row["input_cnt"] == row["published_cnt"] == first[name]["published_cnt"]
+
+
+def made_up_transactions(spark):
+    """Made up for the test: a copy, a conflict, missing keys, an unknown account, and one row without fault."""
+    columns = {name: "'x'" for name in TXN_COLUMNS} | {
+        "transaction_id": "element_at(array(1, 1, 2, 2, null, 3, 4, 5), int(id) + 1)",
+        "account_id": "element_at(array(10, 10, 10, 10, 10, null, 99, 10), int(id) + 1)",
+        "customer_id": "1",
+        "amount": "if(id = 3, 8, 7)",
+        "transaction_ts": "timestamp '2025-01-01 12:00:00'",
+        "ingest_ts": "timestamp '2025-01-02 12:00:00'",
+    }
+    return spark.range(8).selectExpr(*[f"{value} as {name}" for name, value in columns.items()])
+
+
+def test_transactions_are_read_once_when_their_faults_are_known(spark):
+    accounts = spark.createDataFrame([(10,), (10,), (None,)], "account_id int")
+    judged = judged_transactions(made_up_transactions(spark), accounts)
+    found = sorted((r["transaction_id"] or 0, r["repeated"], *r["reasons"]) for r in judged.collect())
+    assert found == [
+        (0, False, "null_transaction_id"),
+        (1, True),
+        (1, True),
+        (2, True, "conflicting_rows"),
+        (2, True, "conflicting_rows"),
+        (3, False, "null_account_id"),
+        (4, False, "orphan_account"),
+        (5, False),
+    ]
+    assert judged._jdf.queryExecution().optimizedPlan().toString().count("Range (0, 8") == 1
