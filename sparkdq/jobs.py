@@ -347,16 +347,17 @@ def trusted_estate(spark, source, target: str | None = None) -> DataFrame:
     judged = estate.judged_estate(tables)
     good = {name: estate.accepted(rows).drop("reasons", "row_cnt") for name, rows in judged.items()}
     held = {f"{name}_quarantine": rows.where(F.size("reasons") > 0) for name, rows in judged.items()}
+    losses = [estate.estate_losses(rows).select(F.lit(name).alias("table_name"), "*") for name, rows in judged.items()]
+    losses = stored(reduce(DataFrame.unionByName, losses), "losses")
 
     def verify(written: dict[str, DataFrame]) -> None:
-        for name, rows in judged.items():
-            total, distinct = rows.agg(F.coalesce(F.sum("row_cnt"), F.lit(0)), F.count("*")).first()
+        for name, total, copies, *_ in losses.collect():
             publishing.require_count(name, tables[name].count(), total)
-            publishing.require_count(name, distinct, written[name].count() + written[f"{name}_quarantine"].count())
+            kept = written[name].count() + written[f"{name}_quarantine"].count()
+            publishing.require_count(name, total - copies, kept)
 
     publishing.publish(spark, target or fresh_path(spark, "estate"), good | held, verify)
-    losses = [estate.estate_losses(rows).select(F.lit(name).alias("table_name"), "*") for name, rows in judged.items()]
-    return reduce(DataFrame.unionByName, losses)
+    return losses
 
 
 def duplicate_transaction_ids(spark, source, run_date=None):

@@ -29,7 +29,8 @@ def judged_estate(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     closed = {"closed_without_reason": (F.col("status") == "closed") & is_blank("closing_reason")}
     judged["cases"] = stored(_counted(tables["cases"]).withColumn("reasons", _reasons(closed)), "cases")
 
-    accounts = _without_parent(_counted(tables["accounts"]), "customer_id", tables["customers"], "unknown")
+    unknown = _orphan_keys(tables["accounts"], "customer_id", tables["customers"])
+    accounts = matching_key(_counted(tables["accounts"]), "customer_id", unknown, "unknown")
     errors = {"null_customer": F.col("customer_id").isNull(), "unknown_customer": F.col("unknown")}
     judged["accounts"] = stored(accounts.withColumn("reasons", _reasons(errors)).drop("unknown"), "accounts")
 
@@ -38,11 +39,14 @@ def judged_estate(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     alone = ~F.col("repeated") & F.col("transaction_id").isNotNull() & F.col("transaction_ts").isNotNull()
     single = txns.where(alone).select(*TXN_COLUMNS, "reasons", F.lit(1).cast("long").alias("row_cnt"))
     txns = single.unionByName(_counted(txns.where(~alone).select(*TXN_COLUMNS, "reasons")))
-    judged["txns"] = stored(_orphaned(txns, "account_id", judged["accounts"]), "txns")
+    held_back = _orphan_keys(tables["txns"], "account_id", accepted(judged["accounts"]))
+    judged["txns"] = stored(_orphaned(txns, "account_id", held_back), "txns")
 
-    alerts = _without_parent(_counted(tables["alerts"]), "transaction_id", tables["txns"], "unknown")
+    unknown = _orphan_keys(tables["alerts"], "transaction_id", tables["txns"])
+    alerts = matching_key(_counted(tables["alerts"]), "transaction_id", unknown, "unknown")
     alerts = alerts.withColumn("reasons", _reasons({"unknown_transaction": F.col("unknown")})).drop("unknown")
-    judged["alerts"] = stored(_orphaned(alerts, "transaction_id", judged["txns"]), "alerts")
+    held_back = _orphan_keys(tables["alerts"], "transaction_id", accepted(judged["txns"]))
+    judged["alerts"] = stored(_orphaned(alerts, "transaction_id", held_back), "alerts")
     return judged
 
 
@@ -72,13 +76,16 @@ def _reasons(errors: Mapping[str, Column]) -> Column:
     return F.array_compact(F.array(*found, F.lit(None).cast("string")))
 
 
-def _without_parent(rows: DataFrame, key: str, parents: DataFrame, flag: str) -> DataFrame:
-    """``rows`` and whether their ``key``, unless it is NULL, is that of no parent."""
-    return matching_key(rows, key, orphan_key_counts(rows, key, parents, key, "ignore"), flag)
+def _orphan_keys(table: DataFrame, key: str, parents: DataFrame) -> DataFrame:
+    """The values of ``key`` that no parent has, found once: they are counted before they are joined.
+
+    They come from the table as it is loaded, which is cheaper to read than its judged rows.
+    """
+    return stored(orphan_key_counts(table, key, parents, key, "ignore").select(key), f"orphans-{key}")
 
 
-def _orphaned(rows: DataFrame, key: str, parents: DataFrame) -> DataFrame:
-    rows = _without_parent(rows, key, accepted(parents), "held_back")
+def _orphaned(rows: DataFrame, key: str, held_back: DataFrame) -> DataFrame:
+    rows = matching_key(rows, key, held_back, "held_back")
     orphaned = (F.size("reasons") == 0) & F.col("held_back")
     return rows.withColumn("reasons", F.when(orphaned, F.array(F.lit(ORPHANED))).otherwise(F.col("reasons"))).drop(
         "held_back"

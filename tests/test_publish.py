@@ -3,8 +3,11 @@
 import pytest
 
 from sparkdq import jobs
+from sparkdq.operators import estate
 from sparkdq.operators.listings import TXN_COLUMNS, judged_transactions
 from sparkdq.plans.publish import publish, published
+from sparkdq.session import stored
+from sparkdq.sources import FULL
 
 
 def test_a_failed_verification_leaves_the_published_version(spark, tmp_path):
@@ -60,3 +63,30 @@ def test_transactions_are_read_once_when_their_faults_are_known(spark):
         (5, False),
     ]
     assert judged._jdf.queryExecution().optimizedPlan().toString().count("Range (0, 8") == 1
+
+
+def test_an_estate_is_judged_without_judging_transactions_again(spark, monkeypatch):
+    """Copies are counted apart from the other transactions, so these are read twice."""
+    rows = {"accounts": [(10, 1), (10, 1), (99, 2), (None, 1)], "customers": [(1,)], "alerts": [(1, 1), (2, 4), (3, 7), (4, None)]}
+    tables = {"txns": made_up_transactions(spark)}
+    for name in FULL.keys() - tables.keys():
+        schema = ", ".join(f"{c.name} {c.dtype.simpleString()}" for c in FULL[name])
+        filled = [row + (None,) * (len(FULL[name]) - len(row)) for row in rows.get(name, [])]
+        tables[name] = spark.createDataFrame(filled, schema)
+    plans = {}
+
+    def kept(df, name):
+        plans[name] = df._jdf.queryExecution().optimizedPlan().toString()
+        return stored(df, name)
+
+    monkeypatch.setattr(estate, "stored", kept)
+    found = {name: tuple(counts) for name, *counts in jobs.trusted_estate(spark, tables).collect()}
+    assert found == {
+        "txns": (8, 1, 4, 1, 2),
+        "accounts": (4, 1, 1, 0, 2),
+        "customers": (1, 0, 0, 0, 1),
+        "alerts": (4, 0, 1, 1, 2),
+        "cases": (0, 0, 0, 0, 0),
+        "sanctions_list": (0, 0, 0, 0, 0),
+    }
+    assert plans["txns"].count("Range (0, 8") == 2
